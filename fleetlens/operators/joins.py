@@ -1,0 +1,27 @@
+"""Joining fact rows to small dimension tables.
+
+A dimension such as the machine cohorts grows with the fleet, not with the
+trace, but its size is still checked before it is broadcast: above the limit
+the join falls back to a shuffle join, where adaptive execution can split a
+skewed key.  Callers pass staged dimensions, so counting them is cheap.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is broadcast to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True if ``dim`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on: str | list[str], how: str = "inner",
+                   max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``fact`` to ``dim``, broadcasting ``dim`` only if its size is within the limit."""
+    side = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
+    return fact.join(side, on, how)
