@@ -36,7 +36,7 @@ def column_quality(df: DataFrame, table_name: str,
         F.count("*").alias("_rows"),
         *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"_null_{i}") for i, c in enumerate(df.columns)],
         *[(F.count_if((F.col(f"`{c}`") < 0) | (F.col(f"`{c}`") > 100)) if c in percent_columns
-           else F.lit(0)).alias(f"_oor_{i}") for i, c in enumerate(df.columns)],
+           else F.lit(0).cast("bigint")).alias(f"_oor_{i}") for i, c in enumerate(df.columns)],
     )
     per_col = ", ".join(f"'{c}', `_null_{i}`, `_oor_{i}`" for i, c in enumerate(df.columns))
     stacked = counts.select("_rows", F.expr(

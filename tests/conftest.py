@@ -58,28 +58,29 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, rel.fetchall()
 
 
-def _norm(v, digits: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
-    return v
-
-
-def _key(row):
-    return tuple((v is None, "" if v is None else str(type(v)), v if v is not None else 0) for v in row)
+def _sort_key(row, digits: int):
+    out = []
+    for v in row:
+        if v is None:
+            out.append((0, ""))
+        elif isinstance(v, float):
+            out.append((1, "nan" if math.isnan(v) else f"{round(v, digits):.{digits}f}"))
+        else:
+            out.append((2, repr(v)))
+    return tuple(out)
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-9, digits: int = 6):
     """Order-insensitive comparison with a relative tolerance on floats."""
     assert len(actual) == len(expected), f"row count {len(actual)} != {len(expected)}"
-    a = sorted((tuple(_norm(v, digits) for v in r) for r in actual), key=_key)
-    e = sorted((tuple(_norm(v, digits) for v in r) for r in expected), key=_key)
+    a = sorted(actual, key=lambda r: _sort_key(r, digits))
+    e = sorted(expected, key=lambda r: _sort_key(r, digits))
     for ra, re_ in zip(a, e):
         assert len(ra) == len(re_)
         for x, y in zip(ra, re_):
-            if isinstance(x, float) and isinstance(y, (float, int)) and x is not None:
-                assert math.isclose(x, y, rel_tol=rel, abs_tol=10 ** -digits), (ra, re_)
+            if isinstance(x, float) and isinstance(y, (float, int)) and not isinstance(y, bool):
+                assert (math.isnan(x) and math.isnan(y)) or math.isclose(
+                    x, y, rel_tol=rel, abs_tol=1e-9), (ra, re_)
             else:
                 assert x == y, (ra, re_)
 
