@@ -46,6 +46,11 @@ def _attach(df: DataFrame, small: DataFrame, by: list[str]) -> DataFrame:
         F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in small.schema.fields])
 
 
+def attach_summary(df: DataFrame, summary: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Attach the columns of a per-group summary (one row per group) to every row of ``df``."""
+    return _attach(df, summary, list(by or []))
+
+
 def frequencies(df: DataFrame, value_col: str, by: list[str] | None = None,
                 value_name: str = "value") -> DataFrame:
     """(by..., value, n): how many non-null observations have each distinct value."""
@@ -57,11 +62,12 @@ def frequencies(df: DataFrame, value_col: str, by: list[str] | None = None,
     )
 
 
-def prefix_sum(df: DataFrame, by: list[str], order_col: str, weight_col: str,
+def prefix_sum(df: DataFrame, by: list[str] | None, order_col: str, weight_col: str,
                out_col: str) -> DataFrame:
     """Add ``out_col``: the sum of ``weight_col`` over rows at or before this one in
     ``order_col`` order, within each group.  Equal ``order_col`` values get the same total.
     """
+    by = list(by or [])
     p = _ranges(df)
     work = df
     if p > 1:
@@ -82,8 +88,9 @@ def prefix_sum(df: DataFrame, by: list[str], order_col: str, weight_col: str,
     return out.withColumn(out_col, F.col("_local") + F.col("_off")).drop("_r", "_local", "_off")
 
 
-def with_cumulative(freq: DataFrame, by: list[str], value: str = "value") -> DataFrame:
+def with_cumulative(freq: DataFrame, by: list[str] | None = None, value: str = "value") -> DataFrame:
     """Frequency table with ``cum_n`` (values at or below) and ``total`` (values in the group)."""
+    by = list(by or [])
     cum = prefix_sum(freq, by, value, "n", "cum_n")
     totals = freq.groupBy(*by).agg(F.sum("n").alias("total"))
     return _attach(cum, totals, by)
