@@ -82,25 +82,19 @@ def convert_trace_csv(spark: SparkSession, src: str | list[str], table: str, dst
     return spark.read.parquet(dst)
 
 
-def _per_table(values: dict[str, Column], table_col: Column) -> Column:
-    expr = None
-    for table, value in values.items():
-        expr = F.when(table_col == F.lit(table), value) if expr is None else expr.when(
-            table_col == F.lit(table), value)
-    return expr
+def _kind(dtype: T.DataType) -> str:
+    if isinstance(dtype, T.LongType):
+        return "long"
+    if isinstance(dtype, T.DoubleType):
+        return "double"
+    return "text"
 
 
-def _bad_value(fields: Column, table: str) -> Column:
-    """True if some non-empty numeric field of a ``table`` line does not parse."""
-    checks = []
-    for k, (_, dtype) in enumerate(TRACE_SCHEMAS[table]):
-        if isinstance(dtype, (T.LongType, T.DoubleType)):
-            raw = _field(fields, k)
-            checks.append(raw.isNotNull() & _typed(raw, dtype).isNull())
-    out = F.lit(False)
-    for c in checks:
-        out = out | c
-    return out
+def _table_map(values: dict[str, Column]) -> Column:
+    pairs = []
+    for table, value in values.items():
+        pairs += [F.lit(table), value]
+    return F.create_map(*pairs)
 
 
 def with_verdict(lines: DataFrame) -> DataFrame:
@@ -111,24 +105,37 @@ def with_verdict(lines: DataFrame) -> DataFrame:
     below / above the schema's), ``bad_value`` (a non-empty long or double field
     that does not parse), else ``ok``.  Empty fields alone keep a line ok and
     text fields never make a line bad.  Lines of unknown tables get a null verdict.
+    Each line is split once and checked field by field against its table's
+    field kinds, so one compact expression covers every table.
     """
-    line = F.col("line")
+    kinds = _table_map({t: F.array(*[F.lit(_kind(d)) for _, d in s])
+                        for t, s in TRACE_SCHEMAS.items()})
+    headers = _table_map({t: F.lit(header_line(t)) for t in TRACE_SCHEMAS})
     table = F.col("table_name")
-    fields = _fields(line)
-    n_fields = F.when(line == F.lit(""), F.lit(0)).otherwise(F.size(fields)).cast("bigint")
-    expected = _per_table({t: F.lit(len(s)) for t, s in TRACE_SCHEMAS.items()}, table)
-    header = _per_table({t: F.lit(header_line(t)) for t in TRACE_SCHEMAS}, table)
-    bad = _per_table({t: _bad_value(fields, t) for t in TRACE_SCHEMAS}, table)
+    work = lines.withColumn("_fields", _fields(F.col("line"))).withColumn(
+        "_kinds", F.element_at(kinds, table))
+
+    def bad_field(v: Column, k: Column) -> Column:
+        filled = v.isNotNull() & (v != F.lit(""))
+        bad_long = (k == F.lit("long")) & parse_strict_long(v).isNull()
+        bad_double = (k == F.lit("double")) & parse_strict_double(v).isNull()
+        return F.coalesce(filled & (bad_long | bad_double), F.lit(False))
+
+    line = F.col("line")
+    n_fields = F.when(line == F.lit(""), F.lit(0)).otherwise(F.size("_fields")).cast("bigint")
+    expected = F.size("_kinds")
+    bad = F.exists(F.zip_with("_fields", "_kinds", bad_field), lambda b: b)
     verdict = (
-        F.when(expected.isNull(), F.lit(None).cast("string"))
+        F.when(F.col("_kinds").isNull(), F.lit(None).cast("string"))
         .when(line == F.lit(""), F.lit("blank"))
-        .when(line == header, F.lit("header"))
-        .when(n_fields < expected, F.lit("short"))
-        .when(n_fields > expected, F.lit("long"))
+        .when(line == F.element_at(headers, table), F.lit("header"))
+        .when(F.col("n_fields") < expected, F.lit("short"))
+        .when(F.col("n_fields") > expected, F.lit("long"))
         .when(bad, F.lit("bad_value"))
         .otherwise(F.lit("ok"))
     )
-    return lines.withColumn("n_fields", n_fields).withColumn("verdict", verdict)
+    return (work.withColumn("n_fields", n_fields).withColumn("verdict", verdict)
+            .drop("_fields", "_kinds"))
 
 
 def audit_trace_lines(lines: DataFrame) -> DataFrame:
