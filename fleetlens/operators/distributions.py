@@ -43,7 +43,25 @@ def _attach(df: DataFrame, small: DataFrame, by: list[str]) -> DataFrame:
             F.lit(None).cast(f.dataType).alias(f.name) for f in small.schema.fields])
     row = rows[0]
     return df.select(*df.columns, *[
-        F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in small.schema.fields])
+        _literal(row[f.name], f.dataType).alias(f.name) for f in small.schema.fields])
+
+
+def _literal(value, data_type: T.DataType) -> Column:
+    """A literal column of ``data_type`` holding a collected summary value."""
+    if value is None:
+        return F.lit(None).cast(data_type)
+    if isinstance(data_type, T.MapType):
+        if not value:
+            return F.create_map().cast(data_type)
+        pairs = []
+        for k, v in value.items():
+            pairs += [_literal(k, data_type.keyType), _literal(v, data_type.valueType)]
+        return F.create_map(*pairs).cast(data_type)
+    if isinstance(data_type, T.ArrayType):
+        if not value:
+            return F.array().cast(data_type)
+        return F.array(*[_literal(v, data_type.elementType) for v in value]).cast(data_type)
+    return F.lit(value).cast(data_type)
 
 
 def attach_summary(df: DataFrame, summary: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -242,20 +260,22 @@ def histogram(df: DataFrame, value_col: str, bins: int | str, by: list[str] | No
 
 
 def kernel_density(df: DataFrame, value_col: str, points: int = 100,
-                   by: list[str] | None = None) -> DataFrame:
+                   by: list[str] | None = None, bandwidth: float | None = None) -> DataFrame:
     """(by..., i, x, density): Gaussian kernel density on ``points`` evenly spaced points.
 
     Bandwidth h = sample standard deviation * N^(-1/5) (Scott's rule); the grid
     runs from min - 3h to max + 3h.  Each distinct value is expanded to the grid
     points and weighted by its count, then summed per point; the grid is a
     generated sequence, not a join.  No rows for a group with N < 2 or h = 0.
+    A fixed ``bandwidth`` replaces Scott's rule.
     """
     by = list(by or [])
     values = df.where(F.col(value_col).isNotNull())
     stats = values.groupBy(*by).agg(
         F.count("*").alias("_n"), F.stddev_samp(value_col).alias("_sd"),
         F.min(value_col).cast("double").alias("_mn"), F.max(value_col).cast("double").alias("_mx"))
-    stats = stats.withColumn("_h", F.col("_sd") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
+    scott = F.col("_sd") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))
+    stats = stats.withColumn("_h", scott if bandwidth is None else F.lit(float(bandwidth)))
     stats = stats.where((F.col("_n") >= 2) & (F.col("_h") > 0))
     freq = frequencies(values, value_col, by)
     tagged = _attach(freq, stats.select(*by, "_n", "_h", "_mn", "_mx"), by)

@@ -134,3 +134,16 @@ def metric_values(df: DataFrame, metrics: list[str], keys: tuple[str, ...] = ())
         df.select(*keys, F.expr(f"stack({len(metrics)}, {stacked}) AS (metric, value)"))
         .where(F.col("value").isNotNull())
     )
+
+
+def utilization_matrix(bucket_avg: DataFrame, metric: str, buckets: list[int]) -> DataFrame:
+    """Machine x quarter-hour grid of one metric: a row per machine, a column per bucket.
+
+    Columns are named by the integer bucket and listed up front, so Spark runs
+    no discovery job; a missing cell is null.  ``bucket_avg`` has one row per cell.
+    """
+    return (
+        bucket_avg.groupBy("machine_num")
+        .pivot("bucket", list(buckets))
+        .agg(F.max(metric))
+    )
