@@ -238,3 +238,15 @@ def machine_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
                             ["machine_id", "time_stamp", "cpu_num", "mem_size", "status"],
                             require=["time_stamp"])
     return stage_parquet(merged, run_folder(spark, "machine_status"))
+
+
+def utilization_matrix(spark: SparkSession, data_dir: str, metric: str = "cpu") -> DataFrame:
+    """Machine x quarter-hour matrix of one metric (``cpu`` or ``mem``), for heat maps.
+
+    The bucket list is read from the data first (one value per quarter-hour of
+    the trace, so it is bounded by the trace length) and passed to the pivot.
+    """
+    (mu,) = load(spark, data_dir, "machine_usage")
+    means = U.machine_bucket_avg(U.machine_samples_15m(mu))
+    buckets = [r[0] for r in means.select("bucket").distinct().orderBy("bucket").collect()]
+    return U.utilization_matrix(means, metric, buckets)
