@@ -161,9 +161,15 @@ def grid_ecdf(df: DataFrame, value_col: str, points: int | str, by: list[str] |
     ``points`` is a number or the name of a column holding each group's number
     of points.  x_i = min + i * (max - min) / (points - 1); cdf_i is the share of
     values v with (v - min) * (points - 1) <= i * (max - min).  If min = max every
-    cdf is 1.  The grid is cut into chunks of ``chunk`` points: each chunk's
-    running total runs in its own task and a small table of chunk totals gives
-    its offset, so a grid of millions of points is never held by one task.
+    cdf is 1.
+
+    Values are counted per grid index first, so the work on the data is one
+    aggregation.  The grid is cut into chunks of ``chunk`` points, each with a
+    start marker: a running total over the distinct indices of a chunk (its own
+    task) plus the chunk's offset (from a small table of chunk totals) gives the
+    CDF at each index, and each index row is expanded into the run of grid
+    points up to the next index.  Grid rows are generated, never joined or
+    windowed, and no task holds more than one chunk.
     """
     by = list(by or [])
     values = df.where(F.col(value_col).isNotNull())
@@ -176,27 +182,27 @@ def grid_ecdf(df: DataFrame, value_col: str, points: int | str, by: list[str] |
     idx = grid_index_expr(f"`{value_col}`", "_lo", "_hi", "_g", integral)
     counts = tagged.groupBy(*by, idx.alias("i")).agg(F.count("*").alias("_c"))
     c = F.lit(chunk).cast("bigint")
-    chunks = stats.select(*by, "_lo", "_hi", "_n", "_g",
-                          F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                               F.floor((F.col("_g") - 1) / c).cast("bigint"))).alias("_k"))
-    chunk_totals = counts.groupBy(*by, F.floor(F.col("i") / c).cast("bigint").alias("_k")).agg(
-        F.sum("_c").alias("_t"))
+    last_chunk = F.floor((F.col("_g") - 1) / c).cast("bigint")
+    starts = stats.select(*by, F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)).alias("_k")).select(
+        *by, (F.col("_k") * c).alias("i"), F.lit(0).cast("bigint").alias("_c"))
+    marks = counts.unionByName(starts).groupBy(*by, "i").agg(F.sum("_c").alias("_c")).withColumn(
+        "_k", F.floor(F.col("i") / c).cast("bigint"))
     before = Window.partitionBy(*by).orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = chunks.join(chunk_totals, [*by, "_k"], "left").select(
-        *by, "_k", "_lo", "_hi", "_n", "_g",
-        F.coalesce(F.sum(F.coalesce("_t", F.lit(0))).over(before), F.lit(0)).alias("_off"))
-    first = F.col("_k") * c
-    last = F.least(F.col("_g"), first + c) - 1
-    grid = offsets.repartition(*by, "_k").select(
-        *by, "_k", "_lo", "_hi", "_n", "_g", "_off",
-        F.explode(F.sequence(first, last)).alias("i"))
-    joined = grid.join(counts, [*by, "i"], "left")
-    inside = Window.partitionBy(*by, "_k").orderBy("i").rowsBetween(Window.unboundedPreceding,
-                                                                     Window.currentRow)
-    cum = F.sum(F.coalesce("_c", F.lit(0))).over(inside) + F.col("_off")
+    offsets = marks.groupBy(*by, "_k").agg(F.sum("_c").alias("_t")).select(
+        *by, "_k", F.coalesce(F.sum("_t").over(before), F.lit(0)).cast("bigint").alias("_off"))
+    inside = Window.partitionBy(*by, "_k").orderBy("i")
+    running = marks.select(
+        *by, "_k", "i",
+        F.sum("_c").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
+        F.lead("i").over(inside).alias("_next"))
+    joined = _attach(running.join(offsets, [*by, "_k"]), stats, by)
+    stop = F.coalesce(F.col("_next"), F.least(F.col("_g"), (F.col("_k") + 1) * c)) - 1
+    cdf = (F.col("_off") + F.col("_cum")) / F.col("_n")
+    expanded = joined.select(*by, "_lo", "_hi", "_g", cdf.alias("cdf"),
+                             F.explode(F.sequence(F.col("i"), stop)).alias("i"))
     span = F.col("_hi") - F.col("_lo")
     x = F.col("_lo").cast("double") + (F.col("i") * span) / (F.col("_g") - 1)
-    return joined.select(*by, "i", x.alias("x"), (cum / F.col("_n")).alias("cdf"))
+    return expanded.select(*by, "i", x.alias("x"), "cdf")
 
 
 def block_means(cum: DataFrame, size: int = 100, by: list[str] | None = None) -> DataFrame:
