@@ -110,10 +110,24 @@ def container_request_tiers(container_meta: DataFrame) -> DataFrame:
     )
 
 
+def container_samples_hourly(container_usage: DataFrame) -> DataFrame:
+    """Each container sample tagged with its hour and day, not aggregated."""
+    return container_usage.select(
+        "machine_id", "container_id",
+        time_bucket("time_stamp", SECONDS_PER_HOUR).alias("hour"),
+        time_bucket("time_stamp", 86400).alias("day"),
+        F.col("cpu_util_percent").alias("cpu"), F.col("mem_util_percent").alias("mem"), "mpki", "cpi")
+
+
+def usage_with_request_tier(tiers: DataFrame, lifetime: DataFrame) -> DataFrame:
+    """A container's lifetime CPU and CPI beside each request size it had (one row per size)."""
+    return tiers.join(lifetime, "container_num").select("container_num", "cpu", "cpi", "cpu_request")
+
+
 def request_tier_profile(tiers: DataFrame, lifetime: DataFrame) -> DataFrame:
     """Mean lifetime CPU and CPI per request size; a resized container counts in each size."""
     return (
-        tiers.join(lifetime, "container_num")
+        usage_with_request_tier(tiers, lifetime)
         .groupBy("cpu_request")
         .agg(F.count("*").alias("containers"), F.avg("cpu").alias("cpu"), F.avg("cpi").alias("cpi"))
     )

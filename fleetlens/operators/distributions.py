@@ -70,13 +70,18 @@ def attach_summary(df: DataFrame, summary: DataFrame, by: list[str] | None = Non
 
 
 def frequencies(df: DataFrame, value_col: str, by: list[str] | None = None,
-                value_name: str = "value") -> DataFrame:
-    """(by..., value, n): how many non-null observations have each distinct value."""
+                value_name: str = "value", weight_col: str | None = None) -> DataFrame:
+    """(by..., value, n): how many non-null observations have each distinct value.
+
+    With ``weight_col`` each row stands for that many observations, so counts
+    taken earlier (for example per machine, before a join) can be merged.
+    """
     by = list(by or [])
+    n = F.sum(weight_col).cast("bigint") if weight_col else F.count("*")
     return (
         df.where(F.col(value_col).isNotNull())
         .groupBy(*by, F.col(value_col).alias(value_name))
-        .agg(F.count("*").alias("n"))
+        .agg(n.alias("n"))
     )
 
 
@@ -373,6 +378,22 @@ def box_outliers(cum: DataFrame, box: DataFrame, by: list[str] | None = None) ->
     return tagged.select(*by, v.alias("value"), side.alias("side"), "n").where(F.col("side").isNotNull())
 
 
+def band_shares(df: DataFrame, value_col: str, width: int = 10,
+                by: list[str] | None = None) -> DataFrame:
+    """(by..., band, n, percent): share of values in each fixed-width band.
+
+    band = floor(v / width) * width, so with width 10 the value 100 is a band of
+    its own; percent is 100 * n over the group's non-null values.
+    """
+    by = list(by or [])
+    values = df.where(F.col(value_col).isNotNull())
+    band = (F.floor(F.col(value_col) / F.lit(width)) * F.lit(width)).cast("bigint")
+    counts = values.groupBy(*by, band.alias("band")).agg(F.count("*").alias("n"))
+    totals = values.groupBy(*by).agg(F.count("*").alias("_total"))
+    return _attach(counts, totals, by).select(
+        *by, "band", "n", (F.lit(100) * F.col("n") / F.col("_total")).alias("percent"))
+
+
 def approx_quantiles(df: DataFrame, value_col: str, fractions: list[float], rank_error: float,
                      by: list[str] | None = None) -> DataFrame:
     """(by..., n, q0, q1, ...): observed values within ``rank_error`` of each fraction's rank.

@@ -23,13 +23,18 @@ def finished(df: DataFrame) -> DataFrame:
     return df.where(F.col("status") == F.lit(FINISHED))
 
 
+def valid_durations(totals: DataFrame) -> DataFrame:
+    """Totals that are usable: non-null and not negative (zero stays)."""
+    return totals.where(F.col("duration") >= 0)
+
+
 def _total_runtime(df: DataFrame, keys: list[str]) -> DataFrame:
     nonnull = F.lit(True)
     for k in keys:
         nonnull = nonnull & F.col(k).isNotNull()
     out = df.where(nonnull).groupBy(*keys).agg(
         F.sum(elapsed_seconds("start_time", "end_time")).alias("duration"))
-    return out.where(F.col("duration") >= 0)
+    return valid_durations(out)
 
 
 def job_duration(batch_task: DataFrame) -> DataFrame:

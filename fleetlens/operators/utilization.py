@@ -94,7 +94,7 @@ def mpki_series(fleet: DataFrame, per_cohort: DataFrame) -> DataFrame:
     """Hourly MPKI of the fleet ('all') and each cohort, null as 0, also per instruction."""
     both = fleet.select(F.lit("all").alias("series"), "hour", "t_days", "mpki").unionByName(
         per_cohort.select(F.col("cohort").alias("series"), "hour", "t_days", "mpki"))
-    filled = both.fillna(0.0, subset=["mpki"])
+    filled = fill_missing_mpki(both)
     return filled.withColumn("misses_per_instruction", misses_per_instruction("mpki"))
 
 
@@ -122,9 +122,36 @@ def cohort_daily_profile(machine_usage: DataFrame, cohorts: DataFrame) -> DataFr
                       hour_of_day("bucket").alias("hour_of_day"), "cpu", "mem")
 
 
-def machine_samples(machine_usage: DataFrame, machine_id: str) -> DataFrame:
-    """One machine's raw samples, as stored; the filter is pushed to the scan."""
-    return machine_usage.where(F.col("machine_id") == F.lit(machine_id))
+def machine_samples(machine_usage: DataFrame, machine_id: str,
+                    time_stamp: float | None = None) -> DataFrame:
+    """One machine's raw samples (optionally at one instant); the filter is pushed to the scan."""
+    cond = F.col("machine_id") == F.lit(machine_id)
+    if time_stamp is not None:
+        cond = cond & (F.col("time_stamp") == F.lit(float(time_stamp)))
+    return machine_usage.where(cond)
+
+
+def machine_samples_hourly(machine_usage: DataFrame) -> DataFrame:
+    """Each machine sample tagged with its hour, not aggregated: (machine_id, hour, cpu, mem, mpki)."""
+    return machine_usage.select(
+        "machine_id", time_bucket("time_stamp", SECONDS_PER_HOUR).alias("hour"),
+        F.col("cpu_util_percent").alias("cpu"), F.col("mem_util_percent").alias("mem"),
+        F.col("mkpi").alias("mpki"))
+
+
+def fill_missing_mpki(series: DataFrame) -> DataFrame:
+    """Null hourly MPKI means as 0; no missing hour is added."""
+    return series.fillna(0.0, subset=["mpki"])
+
+
+def restrict_to_machines(df: DataFrame, machines: DataFrame) -> DataFrame:
+    """Rows whose machine is in ``machines`` (a one-column id table), as a semi join.
+
+    The id table is broadcast only if its size is within the limit; no id list
+    ever passes through the driver.
+    """
+    ids = machines.select("machine_id").distinct()
+    return join_dimension(df, ids, "machine_id", "left_semi")
 
 
 def metric_values(df: DataFrame, metrics: list[str], keys: tuple[str, ...] = ()) -> DataFrame:

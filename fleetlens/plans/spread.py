@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import value_band
 from fleetlens.operators import distributions as D
 from fleetlens.operators import utilization as U
 from fleetlens.operators.joins import join_dimension
@@ -137,12 +136,7 @@ def utilization_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def utilization_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of quarter-hours the fleet spends in each 10-point utilization band."""
-    values = _cluster_values(spark, data_dir)
-    counts = values.groupBy("metric", value_band("value", BAND_WIDTH).alias("band")).agg(
-        F.count("*").alias("n"))
-    totals = values.groupBy("metric").agg(F.count("*").alias("_total"))
-    return counts.join(totals, "metric").select(
-        "metric", "band", "n", (F.lit(100) * F.col("n") / F.col("_total")).alias("percent"))
+    return D.band_shares(_cluster_values(spark, data_dir), "value", BAND_WIDTH, ["metric"])
 
 
 def _cohort_hourly_values(spark: SparkSession, data_dir: str, metrics: list[str]) -> DataFrame:
@@ -152,11 +146,14 @@ def _cohort_hourly_values(spark: SparkSession, data_dir: str, metrics: list[str]
     return U.metric_values(tagged, metrics, ("cohort",))
 
 
-def _box(values: DataFrame, tukey_metrics: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+def _box(values: DataFrame, tukey_metrics: tuple[str, ...],
+         weight_col: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Frequency table and box summary per (cohort, metric); Tukey fences for ``tukey_metrics``."""
     by = ["cohort", "metric"]
     spark = values.sparkSession
-    cum = stage_parquet(D.with_cumulative(D.frequencies(values, "value", by), by),
+    freq = stage_parquet(D.frequencies(values, "value", by, weight_col=weight_col),
+                         run_folder(spark, "cohort_values"))
+    cum = stage_parquet(D.with_cumulative(freq, by),
                         run_folder(spark, "cohort_value_counts"))
     is_tukey = F.col("metric").isin(*tukey_metrics) if tukey_metrics else F.lit(False)
     box = D.box_summary(cum.where(~is_tukey), by, D.PERCENTILE_FENCES)
@@ -184,18 +181,25 @@ def cohort_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_box_mixed_grain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box summaries with machine-hour means for co-located machines, raw samples otherwise."""
+    """Box summaries with machine-hour means for co-located machines, raw samples otherwise.
+
+    Raw samples are first counted per machine, metric and value, so the join to
+    the cohorts sees one row per distinct value of a machine, however many
+    samples it sent; the counts then weight the frequency table.
+    """
     (mu,) = load(spark, data_dir, "machine_usage")
     cohorts = staged_cohorts(spark, data_dir)
+    metrics = ["cpu", "mem", "mpki"]
     hourly = join_dimension(U.machine_hourly(mu), cohorts, "machine_id").where(
         F.col("cohort") == F.lit("colocated"))
-    raw = join_dimension(mu, cohorts, "machine_id").where(F.col("cohort") != F.lit("colocated")).select(
-        "cohort", F.col("cpu_util_percent").alias("cpu"), F.col("mem_util_percent").alias("mem"),
-        F.col("mkpi").alias("mpki"))
-    metrics = ["cpu", "mem", "mpki"]
-    values = U.metric_values(hourly, metrics, ("cohort",)).unionByName(
-        U.metric_values(raw, metrics, ("cohort",)))
-    _, box = _box(values, ("mpki",))
+    hourly_values = U.metric_values(hourly, metrics, ("cohort",)).withColumn("w", F.lit(1).cast("bigint"))
+    raw = mu.select("machine_id", F.col("cpu_util_percent").alias("cpu"),
+                    F.col("mem_util_percent").alias("mem"), F.col("mkpi").alias("mpki"))
+    raw_counts = U.metric_values(raw, metrics, ("machine_id",)).groupBy("machine_id", "metric", "value").agg(
+        F.count("*").alias("w"))
+    raw_values = join_dimension(raw_counts, cohorts, "machine_id").where(
+        F.col("cohort") != F.lit("colocated")).select("cohort", "metric", "value", "w")
+    _, box = _box(hourly_values.unionByName(raw_values), ("mpki",), weight_col="w")
     return box
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import current_state as S
+from fleetlens.operators.ordering import preview
 from fleetlens.operators import quality as Q
 from fleetlens.operators import utilization as U
 from fleetlens.plans.common import load, staged_cohorts
@@ -222,7 +223,7 @@ def table_preview(spark: SparkSession, data_dir: str, table: str = "batch_instan
                   rows: int = 20) -> DataFrame:
     """A repeatable first page of a trace table: sorted by every column, nulls first."""
     (df,) = load(spark, data_dir, table)
-    return df.orderBy(*[F.col(c).asc_nulls_first() for c in df.columns]).limit(rows)
+    return preview(df, rows)
 
 
 def usage_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,3 +31,10 @@ def read_trace_csv(spark: SparkSession, path: str | list[str], table: str) -> Da
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+
+
+def sql_over_views(spark: SparkSession, tables: dict[str, DataFrame], text: str) -> DataFrame:
+    """Register each DataFrame as a temporary view under its name and run ``text`` over them."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(text)
