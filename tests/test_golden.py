@@ -245,3 +245,23 @@ def test_task_checks(spark):
     assert rows(R.task_instance_count_check(bt, bi)) == [("j", "t1", 3, 2)]
     assert rows(R.task_plan_vs_actual(bt, bi)) == [
         ("j", "t1", 100.0, 0.5, 2, 20.0, 0.2, 40.0), ("j", "t2", 50.0, 0.1, 0, None, None, None)]
+
+
+def test_small_operators(spark):
+    from fleetlens.operators import ordering as O
+    from fleetlens.sources.tables import sql_over_views
+
+    mu = _usage(spark, [("m_1", 0.0, 10, 3), ("m_2", 3700.0, 20, None), ("m_3", 10.0, 30, 1)])
+    ids = spark.createDataFrame([("m_1",), ("m_3",), ("m_3",)], "machine_id string")
+    assert rows(U.restrict_to_machines(mu, ids), "machine_id") == [("m_1",), ("m_3",)]
+    assert rows(U.machine_samples_hourly(mu), "machine_id", "hour", "mpki") == [
+        ("m_1", 0, 3), ("m_2", 1, None), ("m_3", 0, 1)]
+    assert rows(U.machine_samples(mu, "m_3", 10.0), "machine_id") == [("m_3",)]
+    assert rows(U.machine_samples(mu, "m_3", 11.0), "machine_id") == []
+    assert [r[0] for r in O.preview(mu.select("machine_id"), 2).collect()] == ["m_1", "m_2"]
+    assert [r[0] for r in O.sort_series(mu, ["time_stamp"]).select("time_stamp").collect()] == [
+        0.0, 10.0, 3700.0]
+    got = sql_over_views(spark, {"samples": mu}, "SELECT count(*) AS n FROM (SELECT * FROM samples) s")
+    assert got.collect()[0].n == 3
+    bands = D.band_shares(_values(spark, [5.0, 15.0, 19.0, 100.0, None], dtype="double"), "v")
+    assert rows(bands) == [(0, 1, 25.0), (10, 2, 50.0), (100, 1, 25.0)]
