@@ -15,21 +15,42 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Batches up to this many rows compute their running maximum in one task; larger
+# batches are cut into ranges of arrival order, each handled by its own task.
+SINGLE_RANGE_ROWS = 2_000_000
+
+
 def _ranges(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
-    """Add ``out_col``: the greatest ``value_col`` among rows earlier in ``order_col`` order."""
+def batch_summary(df: DataFrame, order_col: str, time_col: str) -> tuple[int, float | None, list]:
+    """Row count, greatest time stamp and arrival-order range bounds of a batch, in one pass."""
     p = _ranges(df)
-    if p > 1:
-        bounds = df.agg(F.percentile_approx(order_col, [i / p for i in range(1, p)], 10 * p)).collect()[0][0]
-        edges = F.array(*[F.lit(b) for b in (bounds or [])]) if bounds else F.array().cast("array<bigint>")
+    fractions = [i / p for i in range(1, p)] or [0.5]
+    row = df.agg(F.count("*"), F.max(time_col),
+                 F.percentile_approx(order_col, fractions, 10 * p)).collect()[0]
+    n, top, bounds = int(row[0]), row[1], list(row[2] or [])
+    if n <= SINGLE_RANGE_ROWS or p == 1:
+        bounds = []
+    return n, top, bounds
+
+
+def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
+               bounds: list | None = None) -> DataFrame:
+    """Add ``out_col``: the greatest ``value_col`` among rows earlier in ``order_col`` order.
+
+    ``bounds`` cut the arrival order into ranges (none: a single range).
+    """
+    if bounds:
+        edges = F.array(*[F.lit(b) for b in bounds])
         work = df.withColumn("_r", F.size(F.filter(edges, lambda b: b < F.col(order_col))))
     else:
         work = df.withColumn("_r", F.lit(0))
     inside = Window.partitionBy("_r").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     local = work.withColumn("_in", F.max(value_col).over(inside))
+    if not bounds:
+        return local.withColumnRenamed("_in", out_col).drop("_r")
     per_range = work.groupBy("_r").agg(F.max(value_col).alias("_m"))
     earlier = Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select("_r", F.max("_m").over(earlier).alias("_before"))
@@ -38,12 +59,15 @@ def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str) -> D
 
 
 def flag_late(df: DataFrame, order_col: str, time_col: str, carried_max: float | None,
-              allowed: float) -> DataFrame:
+              allowed: float, bounds: list | None = None) -> DataFrame:
     """Add boolean ``late``: the row is more than ``allowed`` behind an earlier time stamp.
 
-    ``carried_max`` is the greatest time stamp of all earlier batches (None at the start).
+    ``carried_max`` is the greatest time stamp of all earlier batches (None at the start);
+    ``bounds`` come from ``batch_summary`` (computed here if not given).
     """
-    tagged = max_before(df, order_col, time_col, "_prior")
+    if bounds is None:
+        _, _, bounds = batch_summary(df, order_col, time_col)
+    tagged = max_before(df, order_col, time_col, "_prior", bounds)
     prior: Column = F.col("_prior")
     if carried_max is not None:
         prior = F.greatest(prior, F.lit(float(carried_max)))

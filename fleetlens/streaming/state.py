@@ -21,22 +21,24 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
+def read_path(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet data at ``path``, or None if nothing was written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def read_batch(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
     """The partition one batch wrote, or None if it wrote none."""
     if batch_id < 0:
         return None
-    try:
-        return spark.read.parquet(batch_path(root, batch_id))
-    except AnalysisException:
-        return None
+    return read_path(spark, batch_path(root, batch_id))
 
 
 def read_all(spark: SparkSession, root: str) -> DataFrame | None:
     """Every batch partition with its ``batch_id`` column, or None if there is none yet."""
-    try:
-        return spark.read.parquet(root)
-    except AnalysisException:
-        return None
+    return read_path(spark, root)
 
 
 def last_batch(spark: SparkSession, root: str) -> int | None:

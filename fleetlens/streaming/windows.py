@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from fleetlens.functions.columns import time_bucket
 from fleetlens.streaming import state
-from fleetlens.streaming.lateness import flag_late
+from fleetlens.streaming.lateness import batch_summary, flag_late
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ class WindowedMeans:
 
 
 def _folders(root: str) -> dict[str, str]:
-    return {name: f"{root}/{name}" for name in ("emitted", "open", "late", "marks")}
+    return {name: f"{root}/{name}" for name in ("windows", "late", "marks")}
 
 
 def _partial(rows: DataFrame, spec: WindowedMeans) -> DataFrame:
@@ -64,35 +64,40 @@ def _merge(parts: list[DataFrame], spec: WindowedMeans) -> DataFrame:
 
 
 def process_batch(batch: DataFrame, batch_id: int, spec: WindowedMeans, root: str) -> None:
-    """Handle one micro-batch; safe to rerun for the same ``batch_id``."""
+    """Handle one micro-batch; safe to rerun for the same ``batch_id``.
+
+    Windows are written under ``windows/batch_id=N`` split by ``final``: final
+    windows are emitted once and never change; the others are the open state the
+    next batch merges into.
+    """
     spark = batch.sparkSession
     paths = _folders(root)
-    marks = state.read_all(spark, paths["marks"])
-    carried = None
-    if marks is not None:
-        carried = marks.where(F.col("batch_id") < batch_id).agg(F.max("max_time")).collect()[0][0]
+    previous_mark = state.read_batch(spark, paths["marks"], batch_id - 1)
+    carried = previous_mark.collect()[0]["max_time"] if previous_mark is not None else None
     rows = batch.persist()
-    tagged = flag_late(rows, spec.order_col, spec.time_col, carried, spec.allowed_lateness).persist()
+    _, batch_max, bounds = batch_summary(rows, spec.order_col, spec.time_col)
+    tagged = flag_late(rows, spec.order_col, spec.time_col, carried, spec.allowed_lateness,
+                       bounds).persist()
     state.write_batch(tagged.where(F.col("late")).drop("late"), paths["late"], batch_id)
-    batch_max = rows.agg(F.max(spec.time_col)).collect()[0][0]
-    running = max(v for v in (carried, batch_max) if v is not None) if (
-        carried is not None or batch_max is not None) else None
+    known = [v for v in (carried, batch_max) if v is not None]
+    running = max(known) if known else None
     parts = [_partial(tagged.where(~F.col("late")).drop("late"), spec)]
-    previous = state.read_batch(spark, paths["open"], batch_id - 1)
+    previous = None
+    if batch_id > 0:
+        previous = state.read_path(spark, f"{state.batch_path(paths['windows'], batch_id - 1)}/final=false")
     if previous is not None:
-        parts.append(previous.drop("batch_id") if "batch_id" in previous.columns else previous)
-    merged = _merge(parts, spec).persist()
+        parts.append(previous)
+    merged = _merge(parts, spec)
     if running is None:
         final = F.lit(False)
     else:
         end = (F.col(spec.bucket_name) + 1) * F.lit(spec.width)
         final = end <= F.lit(float(running) - spec.allowed_lateness)
-    state.write_batch(merged.where(final), paths["emitted"], batch_id)
-    state.write_batch(merged.where(~final), paths["open"], batch_id)
+    merged.withColumn("final", final).write.mode("overwrite").partitionBy("final").parquet(
+        state.batch_path(paths["windows"], batch_id))
     mark = spark.createDataFrame([(None if running is None else float(running),)],
                                  T.StructType([T.StructField("max_time", T.DoubleType())]))
     state.write_batch(mark, paths["marks"], batch_id)
-    merged.unpersist()
     tagged.unpersist()
     rows.unpersist()
 
@@ -112,17 +117,14 @@ def run(spark: SparkSession, source: str, schema: T.StructType, spec: WindowedMe
 
 def result(spark: SparkSession, spec: WindowedMeans, root: str) -> DataFrame:
     """Means of every window so far: emitted windows plus those still open after the last batch."""
-    paths = _folders(root)
-    parts = []
-    emitted = state.read_all(spark, paths["emitted"])
-    if emitted is not None:
-        parts.append(emitted.drop("batch_id"))
-    last = state.last_batch(spark, paths["open"])
-    if last is not None:
-        parts.append(state.read_batch(spark, paths["open"], last))
-    if not parts:
+    windows_root = _folders(root)["windows"]
+    stored = state.read_all(spark, windows_root)
+    last = state.last_batch(spark, windows_root)
+    if stored is None or last is None:
         raise RuntimeError(f"no batch has been processed under {root}")
-    merged = _merge(parts, spec)
+    is_final = F.col("final").cast("string") == F.lit("true")
+    keep = is_final | (F.col("batch_id") == F.lit(last))
+    merged = _merge([stored.where(keep).drop("batch_id", "final")], spec)
     means = [F.try_divide(F.col(f"{m}_sum"), F.col(f"{m}_n")).alias(m) for m in spec.metrics]
     out = merged.select(*spec.keys, spec.bucket_name, *means)
     if spec.require_all_means:

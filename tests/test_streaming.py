@@ -56,7 +56,8 @@ def test_windowed_means_across_restarts(spark):
     assert got == [("a", 0, 2.0), ("a", 8, 7.0), ("a", 9, 9.0), ("b", 1, 5.0), ("b", 5, 2.0)]
     late = sorted(r.seq for r in windows.late_rows(spark, state_root).collect())
     assert late == [4]
-    emitted = spark.read.parquet(f"{state_root}/emitted").select("key", "bucket").collect()
+    emitted = spark.read.parquet(f"{state_root}/windows").where("CAST(final AS STRING) = 'true'").select(
+        "key", "bucket").collect()
     assert sorted(tuple(r) for r in emitted) == [("a", 0), ("b", 1)]
 
 
