@@ -22,11 +22,14 @@ from pyspark.sql import types as T
 
 # Points per chunk of an evenly spaced grid; each chunk's running total runs in one task.
 GRID_CHUNK = 1 << 16
+# Most value ranges a running total is cut into; finding a row's range scans the
+# range bounds, so the count is capped to keep that per-row cost small.
+MAX_RANGES = 512
 
 
 def _ranges(df: DataFrame) -> int:
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, n)
+    return max(1, min(n, MAX_RANGES))
 
 
 def _attach(df: DataFrame, small: DataFrame, by: list[str]) -> DataFrame:

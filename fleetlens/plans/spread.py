@@ -180,29 +180,53 @@ def cohort_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.box_outliers(cum, box, ["cohort", "metric"])
 
 
-def cohort_box_mixed_grain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box summaries with machine-hour means for co-located machines, raw samples otherwise.
+MACHINE_HOUR_GRAIN, SAMPLE_GRAIN, MIXED_GRAIN = "machine_hour", "sample", "mixed"
+
+
+def cohort_values(spark: SparkSession, data_dir: str, grain: str = MACHINE_HOUR_GRAIN) -> DataFrame:
+    """(cohort, metric, value, w): CPU, memory and MPKI observations per cohort, with counts.
 
-    Raw samples are first counted per machine, metric and value, so the join to
-    the cohorts sees one row per distinct value of a machine, however many
-    samples it sent; the counts then weight the frequency table.
+    ``machine_hour`` observes machine-hour means, ``sample`` raw samples, and
+    ``mixed`` machine-hour means for co-located machines and raw samples for the
+    other cohorts.  Raw samples are first counted per machine, metric and
+    value, so the join to the cohorts sees one row per distinct value of a
+    machine however many samples it sent; ``w`` carries the count.
     """
     (mu,) = load(spark, data_dir, "machine_usage")
     cohorts = staged_cohorts(spark, data_dir)
     metrics = ["cpu", "mem", "mpki"]
-    hourly = join_dimension(U.machine_hourly(mu), cohorts, "machine_id").where(
-        F.col("cohort") == F.lit("colocated"))
-    hourly_values = U.metric_values(hourly, metrics, ("cohort",)).withColumn("w", F.lit(1).cast("bigint"))
-    raw = mu.select("machine_id", F.col("cpu_util_percent").alias("cpu"),
-                    F.col("mem_util_percent").alias("mem"), F.col("mkpi").alias("mpki"))
-    raw_counts = U.metric_values(raw, metrics, ("machine_id",)).groupBy("machine_id", "metric", "value").agg(
-        F.count("*").alias("w"))
-    raw_values = join_dimension(raw_counts, cohorts, "machine_id").where(
-        F.col("cohort") != F.lit("colocated")).select("cohort", "metric", "value", "w")
-    _, box = _box(hourly_values.unionByName(raw_values), ("mpki",), weight_col="w")
+    parts = []
+    if grain in (MACHINE_HOUR_GRAIN, MIXED_GRAIN):
+        hourly = join_dimension(U.machine_hourly(mu), cohorts, "machine_id")
+        if grain == MIXED_GRAIN:
+            hourly = hourly.where(F.col("cohort") == F.lit("colocated"))
+        parts.append(U.metric_values(hourly, metrics, ("cohort",)).withColumn("w", F.lit(1).cast("bigint")))
+    if grain in (SAMPLE_GRAIN, MIXED_GRAIN):
+        raw = mu.select("machine_id", F.col("cpu_util_percent").alias("cpu"),
+                        F.col("mem_util_percent").alias("mem"), F.col("mkpi").alias("mpki"))
+        counts = U.metric_values(raw, metrics, ("machine_id",)).groupBy("machine_id", "metric", "value").agg(
+            F.count("*").alias("w"))
+        tagged = join_dimension(counts, cohorts, "machine_id")
+        if grain == MIXED_GRAIN:
+            tagged = tagged.where(F.col("cohort") != F.lit("colocated"))
+        parts.append(tagged.select("cohort", "metric", "value", "w"))
+    if not parts:
+        raise ValueError(f"unknown grain {grain!r}")
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def cohort_box(spark: SparkSession, data_dir: str, grain: str = MACHINE_HOUR_GRAIN) -> DataFrame:
+    """Box summaries per cohort and metric at a chosen grain (percentile fences for CPU and
+    memory, Tukey fences for MPKI)."""
+    _, box = _box(cohort_values(spark, data_dir, grain), ("mpki",), weight_col="w")
     return box
 
 
+def cohort_box_mixed_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box summaries with machine-hour means for co-located machines, raw samples otherwise."""
+    return cohort_box(spark, data_dir, MIXED_GRAIN)
+
+
 def approx_cohort_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate machine-hour CPU, memory and MPKI percentiles per cohort, from quantile sketches."""
     values = _cohort_hourly_values(spark, data_dir, ["cpu", "mem", "mpki"])
