@@ -90,6 +90,22 @@ def test_task_upsert_ignores_arrival_order(spark):
                                         ("j", "u", "Waiting", 0, 0, None, 1)]
 
 
+def test_task_upsert_compaction_keeps_the_answer(spark):
+    schema = ("task_name string, instance_num bigint, job_name string, task_type string, status string, "
+              "start_time bigint, end_time bigint, plan_cpu double, plan_mem double, seq bigint")
+    recs = [(f"t{i % 3}", i, "j", "1", "Terminated", i, i + 1, None, None, i) for i in range(7)]
+    roots = []
+    for every in (2, 100):
+        root = scratch()
+        for j, r in enumerate(recs):
+            upsert.process_batch(spark.createDataFrame([r], schema), j, root, compact_every=every)
+        upsert.process_batch(spark.createDataFrame([recs[-1]], schema), len(recs) - 1, root,
+                             compact_every=every)
+        roots.append(sorted(tuple(x) for x in upsert.current(spark, root).collect()))
+    assert roots[0] == roots[1] == [("j", "t0", "Terminated", 6, 7, 6, 3), ("j", "t1", "Terminated", 4, 5, 4, 2),
+                                    ("j", "t2", "Terminated", 5, 6, 5, 2)]
+
+
 def test_ingest_survives_restarts(spark):
     root = scratch()
     shards = {"a.csv": [(1, "c_1,m_1,10.0,5,6,1.5,,7,,,"), (2, "")],
