@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.schemas import header_line
