@@ -21,6 +21,7 @@ def scratch() -> str:
 
 def test_csv_reader_is_permissive(spark):
     path = os.path.join(scratch(), "machine_meta.csv")
+    # Made-up lines, deliberately malformed: a bad number, a short row and an extra field.
     with open(path, "w") as f:
         f.write("a,12.5,3\nc,1\nd,1,2,x,4,5,USING,extra\n")
     got = [tuple(r)[:3] for r in read_trace_csv(spark, path, "machine_meta").collect()]
@@ -44,6 +45,7 @@ def test_parse_lines_by_position(spark):
 
 
 def test_convert_replaces_folder(spark):
+    # Made-up usage lines.
     lines = _lines(spark, "machine_usage", ["m_1,10,20,30,1.5,7,1,2,3", "m_1,10,20,30,1.5,7,1,2,3"])
     dst = os.path.join(scratch(), "machine_usage")
     L.convert_lines(lines, "machine_usage", dst)
@@ -54,6 +56,7 @@ def test_convert_replaces_folder(spark):
 
 
 def test_audit_verdicts(spark):
+    # Made-up lines, deliberately broken in the ways the audit classifies.
     texts = ["", header_line("batch_task"), "M1,2,j_1", "M1,2,j_1,1,Terminated,1,2,3.0,4.0,5",
              "M1,2,j_1,1,Terminated,abc,2,3.0,4.0", "M1,2,j_1,1,Terminated,,2,3.0,4.0",
              "M1,2,J_1 ,1, terminated,1,2,3.0,4.0", "M1,12.5,j_1,1,Terminated,1,2,3.0,4.0"]

@@ -108,6 +108,7 @@ def test_task_upsert_compaction_keeps_the_answer(spark):
 
 def test_ingest_survives_restarts(spark):
     root = scratch()
+    # Made-up shard lines, one of them with a number that does not parse.
     shards = {"a.csv": [(1, "c_1,m_1,10.0,5,6,1.5,,7,,,"), (2, "")],
               "b.csv": [(3, "c_2,m_2,abc,5"), (4, "c_1,m_1,10.0,5,6,1.5,,7,,,")]}
     for j, (name, lines) in enumerate(sorted(shards.items())):
