@@ -54,6 +54,14 @@ def machine_current_status(machine_meta: DataFrame) -> DataFrame:
                           require=["time_stamp"])
 
 
+def machine_failure_domains(machine_meta: DataFrame) -> DataFrame:
+    """(machine_id, failure_domain_1) from each machine's latest status record."""
+    cols = ["machine_id", "time_stamp", "status", "cpu_num", "mem_size", "failure_domain_1"]
+    latest = latest_per_key(machine_meta.select(*cols), ["machine_id"], MACHINE_STATUS_ORDER, cols,
+                            require=["time_stamp"])
+    return latest.select("machine_id", "failure_domain_1")
+
+
 def container_current_state(container_meta: DataFrame) -> DataFrame:
     """Latest placement, service, status and reservation of each container."""
     cols = ["container_id", "machine_id", "app_du", "time_stamp", "status", "cpu_request",

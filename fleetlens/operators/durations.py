@@ -109,3 +109,21 @@ def task_instance_count_check(batch_task: DataFrame, batch_instance: DataFrame)
     both = expected.join(reported, keys, "left").select(
         *keys, "expected", F.coalesce(F.col("reported"), F.lit(0)).cast("bigint").alias("reported"))
     return both.where(F.col("expected") != F.col("reported"))
+
+
+def instance_retry_summary(batch_instance: DataFrame) -> DataFrame:
+    """Per job: instances, attempts, instances with more than one attempt, and failed attempts.
+
+    An instance's attempts share its name, so attempts per name are counted
+    first (one row per job and name) and then summed per job; a job with a
+    very large share of the rows costs one partial row per name and partition.
+    """
+    per_name = batch_instance.where(F.col("instance_name").isNotNull()).groupBy(
+        "job_name", "instance_name").agg(
+        F.count("*").alias("attempts"),
+        F.count_if(F.col("status") == F.lit("Failed")).alias("failed"))
+    return per_name.groupBy("job_name").agg(
+        F.count("*").alias("instances"),
+        F.sum("attempts").cast("bigint").alias("attempts"),
+        F.count_if(F.col("attempts") > 1).alias("retried_instances"),
+        F.sum("failed").cast("bigint").alias("failed_attempts"))

@@ -90,6 +90,18 @@ def cohort_hourly(hourly: DataFrame, cohorts: DataFrame) -> DataFrame:
     return _hourly_means(tagged, ["cohort", "hour"], ["cpu", "mem", "mpki"])
 
 
+def failure_domain_hourly(hourly: DataFrame, domains: DataFrame) -> DataFrame:
+    """Hourly CPU and memory per failure domain: means of its machines' hourly means.
+
+    ``domains`` maps machine_id to failure_domain_1; machines without a domain are left out.
+    """
+    tagged = join_dimension(hourly, domains.where(F.col("failure_domain_1").isNotNull()), "machine_id")
+    out = tagged.groupBy("failure_domain_1", "hour").agg(
+        F.count("*").alias("machines"), F.avg("cpu").alias("cpu"), F.avg("mem").alias("mem"))
+    return out.select("failure_domain_1", "hour", bucket_to_days("hour", 24).alias("t_days"),
+                      "machines", "cpu", "mem")
+
+
 def mpki_series(fleet: DataFrame, per_cohort: DataFrame) -> DataFrame:
     """Hourly MPKI of the fleet ('all') and each cohort, null as 0, also per instruction."""
     both = fleet.select(F.lit("all").alias("series"), "hour", "t_days", "mpki").unionByName(

@@ -112,6 +112,16 @@ WHERE e.expected <> coalesce(r.reported, 0)
 """
 
 
+INSTANCE_RETRY_SUMMARY_SQL = """
+SELECT job_name, CAST(count(*) AS BIGINT) AS instances, CAST(sum(attempts) AS BIGINT) AS attempts,
+       CAST(count(*) FILTER (WHERE attempts > 1) AS BIGINT) AS retried_instances,
+       CAST(sum(failed) AS BIGINT) AS failed_attempts
+FROM (SELECT job_name, instance_name, count(*) AS attempts, count(*) FILTER (WHERE status = 'Failed') AS failed
+      FROM batch_instance WHERE instance_name IS NOT NULL GROUP BY 1, 2)
+GROUP BY job_name
+"""
+
+
 def job_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summed run time of each job's finished tasks, staged as Parquet."""
     (bt,) = load(spark, data_dir, "batch_task")
@@ -204,3 +214,9 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
                            APPROX_RANK_ERROR, ["level"])
     names = ["p50", "p90", "p99", "p999"]
     return q.select("level", "n", *[F.col(f"q{i}").alias(n) for i, n in enumerate(names)])
+
+
+def instance_retry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job: instances, attempts, retried instances and failed attempts, to spot flaky jobs."""
+    (bi,) = load(spark, data_dir, "batch_instance")
+    return R.instance_retry_summary(bi)

@@ -102,6 +102,19 @@ _PREVIEW_ORDER = ", ".join(f"{n} ASC NULLS FIRST" for n, _ in TRACE_SCHEMAS["bat
 TABLE_PREVIEW_SQL = f"SELECT * FROM batch_instance ORDER BY {_PREVIEW_ORDER} LIMIT 20"
 
 
+FAILURE_DOMAIN_HOURLY_SQL = f"""
+WITH d AS (
+  SELECT machine_id, failure_domain_1 FROM (
+    SELECT *, row_number() OVER (PARTITION BY machine_id ORDER BY time_stamp DESC,
+           status DESC NULLS LAST, cpu_num DESC NULLS LAST, mem_size DESC NULLS LAST,
+           failure_domain_1 DESC NULLS LAST) AS rn
+    FROM machine_meta WHERE time_stamp IS NOT NULL) WHERE rn = 1 AND failure_domain_1 IS NOT NULL)
+SELECT d.failure_domain_1, h.hour, h.hour / 24 AS t_days, CAST(count(*) AS BIGINT) AS machines,
+       avg(h.cpu) AS cpu, avg(h.mem) AS mem
+FROM ({MACHINE_HOURLY_SQL}) h JOIN d ON h.machine_id = d.machine_id GROUP BY 1, 2
+"""
+
+
 def _quality_sql(table: str, percent: tuple[str, ...]) -> str:
     parts = []
     for name, _ in TRACE_SCHEMAS[table]:
@@ -251,3 +264,14 @@ def utilization_matrix(spark: SparkSession, data_dir: str, metric: str = "cpu")
     means = U.machine_bucket_avg(U.machine_samples_15m(mu))
     buckets = [r[0] for r in means.select("bucket").distinct().orderBy("bucket").collect()]
     return U.utilization_matrix(means, metric, buckets)
+
+
+def failure_domain_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly CPU and memory per failure domain, to see whether load concentrates in racks.
+
+    Each machine takes the failure domain of its latest status record; the
+    domain series averages its machines' hourly means, each machine counting once.
+    """
+    mu, mm = load(spark, data_dir, "machine_usage", "machine_meta")
+    domains = stage_parquet(S.machine_failure_domains(mm), run_folder(spark, "failure_domains"))
+    return U.failure_domain_hourly(U.machine_hourly(mu), domains)

@@ -265,3 +265,29 @@ def test_small_operators(spark):
     assert got.collect()[0].n == 3
     bands = D.band_shares(_values(spark, [5.0, 15.0, 19.0, 100.0, None], dtype="double"), "v")
     assert rows(bands) == [(0, 1, 25.0), (10, 2, 50.0), (100, 1, 25.0)]
+
+
+def test_failure_domain_hourly(spark):
+    from fleetlens.operators import current_state as S
+
+    mm = spark.createDataFrame([("m_1", 0, 7, "USING"), ("m_1", 100, 8, "USING"), ("m_2", 0, 8, "IDLE"),
+                                ("m_3", None, 9, "USING"), ("m_4", 0, None, "USING")],
+                               "machine_id string, time_stamp bigint, failure_domain_1 bigint, status string"
+                               ).select("machine_id", "time_stamp", "failure_domain_1", F.lit(None).cast("string")
+                                        .alias("failure_domain_2"), F.lit(96).cast("bigint").alias("cpu_num"),
+                                        F.lit(100).cast("bigint").alias("mem_size"), "status")
+    domains = S.machine_failure_domains(mm)
+    assert rows(domains) == [("m_1", 8), ("m_2", 8), ("m_4", None)]
+    mu = _usage(spark, [("m_1", 0.0, 10, None), ("m_1", 5.0, 30, None), ("m_2", 7.0, 50, None),
+                        ("m_3", 9.0, 90, None)])
+    got = U.failure_domain_hourly(U.machine_hourly(mu), domains)
+    assert rows(got, "failure_domain_1", "hour", "machines", "cpu") == [(8, 0, 2, 35.0)]
+
+
+def test_instance_retry_summary(spark):
+    bi = spark.createDataFrame([
+        ("i1", "t", "j", "1", "Failed", 0, 5, "m_1", 1, 2, None, None, None, None),
+        ("i1", "t", "j", "1", "Terminated", 6, 9, "m_1", 2, 2, None, None, None, None),
+        ("i2", "t", "j", "1", "Terminated", 0, 5, "m_1", 1, 1, None, None, None, None),
+        ("i3", "t", "k", "1", "Failed", 0, 5, "m_1", 1, 1, None, None, None, None)], BI)
+    assert rows(R.instance_retry_summary(bi)) == [("j", 2, 3, 1, 1), ("k", 1, 1, 0, 1)]
