@@ -63,17 +63,22 @@ def _merge(parts: list[DataFrame], spec: WindowedMeans) -> DataFrame:
     return both.groupBy(*spec.keys, spec.bucket_name).agg(*aggs)
 
 
-def process_batch(batch: DataFrame, batch_id: int, spec: WindowedMeans, root: str) -> None:
+def process_batch(batch: DataFrame, batch_id: int, spec: WindowedMeans, root: str,
+                  carry: dict | None = None) -> None:
     """Handle one micro-batch; safe to rerun for the same ``batch_id``.
 
     Windows are written under ``windows/batch_id=N`` split by ``final``: final
     windows are emitted once and never change; the others are the open state the
-    next batch merges into.
+    next batch merges into.  ``carry`` holds the running maximum the previous
+    batch of this run committed; without it the stored mark is read.
     """
     spark = batch.sparkSession
     paths = _folders(root)
-    previous_mark = state.read_batch(spark, paths["marks"], batch_id - 1)
-    carried = previous_mark.collect()[0]["max_time"] if previous_mark is not None else None
+    if carry is not None and carry.get("batch_id") == batch_id - 1:
+        carried = carry["max_time"]
+    else:
+        previous_mark = state.read_batch(spark, paths["marks"], batch_id - 1)
+        carried = previous_mark.collect()[0]["max_time"] if previous_mark is not None else None
     rows = batch.persist()
     _, batch_max, bounds = batch_summary(rows, spec.order_col, spec.time_col)
     tagged = flag_late(rows, spec.order_col, spec.time_col, carried, spec.allowed_lateness,
@@ -98,6 +103,8 @@ def process_batch(batch: DataFrame, batch_id: int, spec: WindowedMeans, root: st
     mark = spark.createDataFrame([(None if running is None else float(running),)],
                                  T.StructType([T.StructField("max_time", T.DoubleType())]))
     state.write_batch(mark, paths["marks"], batch_id)
+    if carry is not None:
+        carry.update(batch_id=batch_id, max_time=running)
     tagged.unpersist()
     rows.unpersist()
 
@@ -105,9 +112,10 @@ def process_batch(batch: DataFrame, batch_id: int, spec: WindowedMeans, root: st
 def run(spark: SparkSession, source: str, schema: T.StructType, spec: WindowedMeans, root: str,
         checkpoint: str, files_per_batch: int = 1) -> None:
     """Process every file now in ``source`` and stop; rerun to pick up newly landed files."""
+    carry: dict = {}
     query = (
         spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-        .writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, spec, root))
+        .writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, spec, root, carry))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
