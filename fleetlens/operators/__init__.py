@@ -1 +1,12 @@
-"""DataFrame-to-DataFrame operators over the trace tables."""
+"""DataFrame-to-DataFrame operators over the trace tables.
+
+- ``cohorts``: machine sets, co-located / online-only / batch-only cohorts, orphan audits.
+- ``utilization``: machine samples tagged by time, per-machine and fleet / cohort series.
+- ``containers``: container-hour means, lifetime means, reservations, request tiers, services.
+- ``durations``: job, task and instance run times, spans, task-level checks.
+- ``distributions``: frequency tables, range-wise prefix sums, CDFs, grids, percentiles,
+  box summaries, histograms, densities, bands and sketches.
+- ``current_state``: latest record per key, and merging new records into a stored table.
+- ``quality``: repeated rows, incomplete rows, per-column null and range counts.
+- ``joins`` and ``ordering``: size-checked dimension joins, sorted output and previews.
+"""
