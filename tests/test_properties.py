@@ -71,3 +71,44 @@ def test_cohorts_are_disjoint_and_cover(spark, online, batch):
         expected = ("colocated" if r.machine_id in on and r.machine_id in ba
                     else "online_only" if r.machine_id in on else "batch_only")
         assert r.cohort == expected
+
+
+@SETTINGS
+@given(times=st.lists(st.integers(min_value=0, max_value=40), min_size=1, max_size=60),
+       allowed=st.integers(min_value=0, max_value=15), carried=st.one_of(st.none(), st.integers(0, 40)),
+       ranged=st.booleans())
+def test_late_flags_match_a_direct_loop(spark, times, allowed, carried, ranged):
+    from fleetlens.streaming import lateness
+
+    df = spark.createDataFrame([(i, float(t)) for i, t in enumerate(times)], "seq bigint, time_stamp double")
+    limit = lateness.SINGLE_RANGE_ROWS
+    try:
+        if ranged:
+            lateness.SINGLE_RANGE_ROWS = 0
+        _, top, bounds = lateness.batch_summary(df, "seq", "time_stamp")
+        got = [r.late for r in lateness.flag_late(df, "seq", "time_stamp", carried, allowed, bounds)
+               .orderBy("seq").collect()]
+    finally:
+        lateness.SINGLE_RANGE_ROWS = limit
+    expected, best = [], carried
+    for t in times:
+        expected.append(best is not None and t < best - allowed)
+        best = t if best is None else max(best, t)
+    assert got == expected
+    assert top == max(times)
+
+
+@SETTINGS
+@given(pairs=st.lists(st.tuples(st.sampled_from(["a", "b", "c"]),
+                                st.one_of(st.none(), st.integers(min_value=-20, max_value=20))),
+                      min_size=1, max_size=60))
+def test_grouped_cdf_matches_direct_counts(spark, pairs):
+    df = spark.createDataFrame(pairs, "g string, v bigint")
+    got = sorted(tuple(r) for r in D.ecdf(df, "v", ["g"]).collect())
+    expected = []
+    for g in sorted({g for g, v in pairs if v is not None}):
+        vs = sorted(v for gg, v in pairs if gg == g and v is not None)
+        for v in sorted(set(vs)):
+            cum = sum(1 for x in vs if x <= v)
+            expected.append((g, v, vs.count(v), cum, cum / len(vs)))
+    assert got == expected
