@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetlens.operators import dependencies as G
 from fleetlens.operators import distributions as D
 from fleetlens.operators import durations as R
 from fleetlens.plans.common import load
@@ -122,6 +123,40 @@ GROUP BY job_name
 """
 
 
+TASK_DEPENDENCY_DEPTH_SQL = r"""
+WITH RECURSIVE named AS (
+  SELECT DISTINCT job_name, task_name FROM batch_task WHERE job_name IS NOT NULL AND task_name IS NOT NULL),
+parsed AS (
+  SELECT job_name, task_name,
+         CASE WHEN regexp_matches(task_name, '^[A-Za-z]+([0-9]+)((_[0-9]+)*)$')
+              THEN TRY_CAST(regexp_extract(task_name, '^[A-Za-z]+([0-9]+)((_[0-9]+)*)$', 1) AS BIGINT) END AS task_num,
+         CASE WHEN regexp_matches(task_name, '^[A-Za-z]+([0-9]+)((_[0-9]+)*)$')
+              THEN regexp_extract(task_name, '^[A-Za-z]+([0-9]+)((_[0-9]+)*)$', 2) ELSE '' END AS tail
+  FROM named),
+nodes AS (SELECT DISTINCT job_name, task_num FROM parsed WHERE task_num IS NOT NULL),
+sizes AS (SELECT job_name, count(*) AS size FROM nodes GROUP BY job_name),
+raw_edges AS (
+  SELECT DISTINCT p.job_name, p.task_num, TRY_CAST(d.dep AS BIGINT) AS dep
+  FROM parsed p, LATERAL (SELECT unnest(string_split(p.tail, '_')) AS dep) d
+  WHERE p.task_num IS NOT NULL AND d.dep <> ''),
+edges AS (SELECT e.* FROM raw_edges e JOIN nodes n ON e.job_name = n.job_name AND e.dep = n.task_num),
+walk(job_name, task_num, depth) AS (
+  SELECT job_name, task_num, 0 FROM nodes
+  UNION
+  SELECT e.job_name, e.task_num, w.depth + 1 FROM edges e
+  JOIN walk w ON e.job_name = w.job_name AND e.dep = w.task_num
+  JOIN sizes s ON s.job_name = e.job_name WHERE w.depth < s.size),
+depths AS (
+  SELECT w.job_name, w.task_num, CASE WHEN max(w.depth) < max(s.size) THEN max(w.depth) END AS depth
+  FROM walk w JOIN sizes s ON w.job_name = s.job_name GROUP BY 1, 2),
+counts AS (SELECT job_name, task_num, count(*) AS dependencies FROM edges GROUP BY 1, 2)
+SELECT p.job_name, p.task_name, p.task_num, CAST(coalesce(c.dependencies, 0) AS BIGINT) AS dependencies,
+       CAST(CASE WHEN p.task_num IS NULL THEN 0 ELSE d.depth END AS BIGINT) AS depth
+FROM parsed p LEFT JOIN depths d ON p.job_name = d.job_name AND p.task_num = d.task_num
+LEFT JOIN counts c ON p.job_name = c.job_name AND p.task_num = c.task_num
+"""
+
+
 def job_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summed run time of each job's finished tasks, staged as Parquet."""
     (bt,) = load(spark, data_dir, "batch_task")
@@ -220,3 +255,12 @@ def instance_retry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per job: instances, attempts, retried instances and failed attempts, to spot flaky jobs."""
     (bi,) = load(spark, data_dir, "batch_instance")
     return R.instance_retry_summary(bi)
+
+
+def task_dependency_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth of every task in its job's dependency graph (parsed from task names such as M3_1).
+
+    A job's greatest depth is the length of its critical chain of dependent tasks.
+    """
+    (bt,) = load(spark, data_dir, "batch_task")
+    return G.task_depths(bt)

@@ -291,3 +291,17 @@ def test_instance_retry_summary(spark):
         ("i2", "t", "j", "1", "Terminated", 0, 5, "m_1", 1, 1, None, None, None, None),
         ("i3", "t", "k", "1", "Failed", 0, 5, "m_1", 1, 1, None, None, None, None)], BI)
     assert rows(R.instance_retry_summary(bi)) == [("j", 2, 3, 1, 1), ("k", 1, 1, 0, 1)]
+
+
+def test_task_dependency_depth(spark):
+    from fleetlens.operators import dependencies as G
+
+    recs = [("j", "M1"), ("j", "M2_1"), ("j", "R3_1"), ("j", "J4_2_3"), ("j", "M5_9"),
+            ("j", "task_AbC123"), ("k", "M1_2"), ("k", "M2_1"), ("k", "R3_2"), ("k", "M4")]
+    bt = spark.createDataFrame([(t, 1, j, "1", "Terminated", 0, 1, None, None) for j, t in recs], BT)
+    got = rows(G.task_depths(bt), "job_name", "task_name", "task_num", "dependencies", "depth")
+    assert got == sorted([
+        ("j", "task_AbC123", None, 0, 0), ("j", "M1", 1, 0, 0), ("j", "M2_1", 2, 1, 1),
+        ("j", "R3_1", 3, 1, 1), ("j", "J4_2_3", 4, 2, 2), ("j", "M5_9", 5, 0, 0),
+        ("k", "M1_2", 1, 1, None), ("k", "M2_1", 2, 1, None), ("k", "R3_2", 3, 1, None),
+        ("k", "M4", 4, 0, 0)], key=_order)
