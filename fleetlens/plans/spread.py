@@ -23,6 +23,9 @@ BAND_WIDTH = 10
 APPROX_PERCENTILES = (5, 25, 50, 75, 95)
 APPROX_RANK_ERROR = 0.01
 
+# Observation grains of the cohort box summaries.
+MACHINE_HOUR_GRAIN, SAMPLE_GRAIN, MIXED_GRAIN = "machine_hour", "sample", "mixed"
+
 _CLUSTER_VALUES = f"""
 SELECT 'cpu' AS metric, cpu AS value FROM ({CLUSTER_BUCKET_AVG_SQL}) WHERE cpu IS NOT NULL
 UNION ALL SELECT 'mem', mem FROM ({CLUSTER_BUCKET_AVG_SQL}) WHERE mem IS NOT NULL
@@ -139,13 +142,6 @@ def utilization_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.band_shares(_cluster_values(spark, data_dir), "value", BAND_WIDTH, ["metric"])
 
 
-def _cohort_hourly_values(spark: SparkSession, data_dir: str, metrics: list[str]) -> DataFrame:
-    (mu,) = load(spark, data_dir, "machine_usage")
-    hourly = U.machine_hourly(mu)
-    tagged = join_dimension(hourly, staged_cohorts(spark, data_dir), "machine_id")
-    return U.metric_values(tagged, metrics, ("cohort",))
-
-
 def _box(values: DataFrame, tukey_metrics: tuple[str, ...],
          weight_col: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Frequency table and box summary per (cohort, metric); Tukey fences for ``tukey_metrics``."""
@@ -164,26 +160,24 @@ def _box(values: DataFrame, tukey_metrics: tuple[str, ...],
 
 def cohort_box_cpu_mem(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box summary of machine-hour CPU and memory per cohort, whiskers at the 5th/95th percentiles."""
-    _, box = _box(_cohort_hourly_values(spark, data_dir, ["cpu", "mem"]), ())
+    _, box = _box(cohort_values(spark, data_dir, metrics=("cpu", "mem")), (), weight_col="w")
     return box
 
 
 def cohort_box_mpki(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box summary of machine-hour MPKI per cohort, with Tukey (1.5 IQR) whiskers."""
-    _, box = _box(_cohort_hourly_values(spark, data_dir, ["mpki"]), ("mpki",))
+    _, box = _box(cohort_values(spark, data_dir, metrics=("mpki",)), ("mpki",), weight_col="w")
     return box
 
 
 def cohort_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct machine-hour observations beyond the box whiskers, per cohort and metric."""
-    cum, box = _box(_cohort_hourly_values(spark, data_dir, ["cpu", "mem", "mpki"]), ("mpki",))
+    cum, box = _box(cohort_values(spark, data_dir), ("mpki",), weight_col="w")
     return D.box_outliers(cum, box, ["cohort", "metric"])
 
 
-MACHINE_HOUR_GRAIN, SAMPLE_GRAIN, MIXED_GRAIN = "machine_hour", "sample", "mixed"
-
-
-def cohort_values(spark: SparkSession, data_dir: str, grain: str = MACHINE_HOUR_GRAIN) -> DataFrame:
+def cohort_values(spark: SparkSession, data_dir: str, grain: str = MACHINE_HOUR_GRAIN,
+                  metrics: tuple[str, ...] = ("cpu", "mem", "mpki")) -> DataFrame:
     """(cohort, metric, value, w): CPU, memory and MPKI observations per cohort, with counts.
 
     ``machine_hour`` observes machine-hour means, ``sample`` raw samples, and
@@ -193,8 +187,10 @@ def cohort_values(spark: SparkSession, data_dir: str, grain: str = MACHINE_HOUR_
     machine however many samples it sent; ``w`` carries the count.
     """
     (mu,) = load(spark, data_dir, "machine_usage")
+    if grain not in (MACHINE_HOUR_GRAIN, SAMPLE_GRAIN, MIXED_GRAIN):
+        raise ValueError(f"unknown grain {grain!r}")
     cohorts = staged_cohorts(spark, data_dir)
-    metrics = ["cpu", "mem", "mpki"]
+    metrics = list(metrics)
     parts = []
     if grain in (MACHINE_HOUR_GRAIN, MIXED_GRAIN):
         hourly = join_dimension(U.machine_hourly(mu), cohorts, "machine_id")
@@ -210,8 +206,6 @@ def cohort_values(spark: SparkSession, data_dir: str, grain: str = MACHINE_HOUR_
         if grain == MIXED_GRAIN:
             tagged = tagged.where(F.col("cohort") != F.lit("colocated"))
         parts.append(tagged.select("cohort", "metric", "value", "w"))
-    if not parts:
-        raise ValueError(f"unknown grain {grain!r}")
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
@@ -229,7 +223,7 @@ def cohort_box_mixed_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_cohort_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate machine-hour CPU, memory and MPKI percentiles per cohort, from quantile sketches."""
-    values = _cohort_hourly_values(spark, data_dir, ["cpu", "mem", "mpki"])
+    values = cohort_values(spark, data_dir)
     q = D.approx_quantiles(values, "value", [p / 100 for p in APPROX_PERCENTILES], APPROX_RANK_ERROR,
                            ["cohort", "metric"])
     return q.select("cohort", "metric", "n",
