@@ -66,3 +66,23 @@ def test_distinct_containers_error(spark, scale):
     errors = [abs(got[a] - t) / max(t, 1) for a, t in truth.items()]
     assert max(errors) <= 0.15
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_utilization_matrix_matches_pivot(spark, scale):
+    from fleetlens.plans import utilization
+
+    folder = data_dir(scale)
+    _, cells = duckdb_rows(folder, f"SELECT machine_num, bucket, cpu FROM ({utilization.MACHINE_BUCKET_AVG_SQL})")
+    buckets = sorted({b for _, b, _ in cells})
+    grid = {}
+    for m, b, v in cells:
+        grid.setdefault(m, {})[b] = v
+    df = utilization.utilization_matrix(spark, folder)
+    assert df.columns == ["machine_num"] + [str(b) for b in buckets]
+    got = {r[0]: list(r[1:]) for r in df.collect()}
+    assert set(got) == set(grid)
+    for m, row in got.items():
+        expected = [grid[m].get(b) for b in buckets]
+        assert all((a is None and e is None) or (a is not None and e is not None and math.isclose(a, e))
+                   for a, e in zip(row, expected))
