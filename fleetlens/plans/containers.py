@@ -198,7 +198,8 @@ def containers_per_app(spark: SparkSession, data_dir: str) -> DataFrame:
 def app_size_cdf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of containers per service on a 50-point grid, with its 99th-percentile size."""
     (cm,) = load(spark, data_dir, "container_meta")
-    sizes = K.containers_per_app(cm).where(F.col("app_du").isNotNull())
+    sizes = stage_parquet(K.containers_per_app(cm).where(F.col("app_du").isNotNull()),
+                          run_folder(spark, "service_sizes"))
     grid = D.grid_ecdf(sizes, "containers", APP_SIZE_GRID_POINTS)
     tail = D.tail_threshold(D.with_cumulative(D.frequencies(sizes, "containers")),
                             APP_SIZE_TAIL_SHARE)
