@@ -1,9 +1,10 @@
 """Reading trace tables, parsing raw CSV lines, and staging intermediate results."""
 
-from fleetlens.sources.tables import read_table, read_trace_csv
+from fleetlens.sources.tables import read_table, read_trace_csv, sql_over_views
 from fleetlens.sources.staging import (
     export_single_csv,
     read_day,
+    read_split_by_machine,
     read_value_list,
     run_folder,
     shared_folder,
@@ -22,7 +23,8 @@ from fleetlens.sources.lines import (
 )
 
 __all__ = [
-    "read_table", "read_trace_csv", "export_single_csv", "read_day", "read_value_list",
+    "read_table", "read_trace_csv", "sql_over_views", "export_single_csv", "read_day",
+    "read_split_by_machine", "read_value_list",
     "run_folder", "shared_folder", "split_by_machine", "stage_csv", "stage_parquet",
     "write_day_partitioned", "audit_trace_lines", "convert_lines", "convert_trace_csv",
     "parse_lines", "quarantine_lines", "with_verdict",
