@@ -8,8 +8,9 @@ and no dependencies.
 A task's depth is the length of the longest chain of dependencies leading to
 it: 0 without dependencies on tasks of its job, else one more than its
 deepest dependency.  It is found by repeated relaxation, each round a join of
-dependency edges to the current depths and a max per task, until no depth
-changes; each round is staged so plans do not grow.  Depths are clamped at
+the dependency edges out of tasks whose depth changed in the previous round
+and a max per task, until no depth changes; each round is staged so plans do
+not grow.  Depths are clamped at
 the job's task count: in a graph without cycles no depth reaches it, so a
 task that does lies on or after a cycle of malformed names and gets a null
 depth.
@@ -59,20 +60,22 @@ def task_depths(batch_task: DataFrame) -> DataFrame:
     edges = stage_parquet(edges, run_folder(spark, "task_edges"))
     depth = stage_parquet(nodes.join(sizes, "job_name").withColumn("depth", F.lit(0).cast("bigint")),
                           run_folder(spark, "task_depth"))
+    frontier = depth
     while True:
-        parents = depth.select("job_name", F.col("task_num").alias("dep"), F.col("depth").alias("_d"))
+        # Depths only grow, so only edges out of tasks whose depth changed last round can
+        # raise a depth now: each round joins the edges to that frontier, not to every task.
+        parents = frontier.select("job_name", F.col("task_num").alias("dep"), F.col("depth").alias("_d"))
         reach = edges.join(parents, ["job_name", "dep"]).groupBy("job_name", "task_num").agg(
             (F.max("_d") + 1).alias("_new"))
+        new_depth = F.least(F.greatest("depth", F.coalesce("_new", F.lit(0))), F.col("_size"))
         relaxed = depth.join(reach, ["job_name", "task_num"], "left").select(
-            "job_name", "task_num", "_size",
-            F.least(F.greatest("depth", F.coalesce("_new", F.lit(0))), F.col("_size")).alias("depth"),
-            "depth")
-        nxt = stage_parquet(relaxed.toDF("job_name", "task_num", "_size", "depth", "_old"),
-                            run_folder(spark, "task_depth"))
-        if nxt.where(F.col("depth") != F.col("_old")).limit(1).count() == 0:
-            depth = nxt.drop("_old")
+            "job_name", "task_num", "_size", new_depth.alias("depth"),
+            (new_depth > F.col("depth")).alias("_changed"))
+        staged = stage_parquet(relaxed, run_folder(spark, "task_depth"))
+        depth = staged.drop("_changed")
+        frontier = staged.where(F.col("_changed")).drop("_changed")
+        if frontier.limit(1).count() == 0:
             break
-        depth = nxt.drop("_old")
     counts = edges.groupBy("job_name", "task_num").agg(F.count("*").alias("dependencies"))
     final = depth.select("job_name", "task_num",
                          F.when(F.col("depth") < F.col("_size"), F.col("depth")).alias("depth"))
