@@ -121,3 +121,38 @@ def test_shared_folder_comes_from_session(spark):
     root = S.shared_folder(spark)
     a, b = S.run_folder(spark, "x"), S.run_folder(spark, "x")
     assert a != b and a.startswith(root)
+
+
+def test_convert_csv_files_drops_and_renames(spark):
+    folder = scratch()
+    # Made-up usage shards; the second has a short row and a value that does not parse.
+    with open(os.path.join(folder, "machine_usage_000.csv"), "w") as f:
+        f.write("m_1,10.0,20,30,1.5,7,0.1,0.2,3.0\n")
+    with open(os.path.join(folder, "machine_usage_001.csv"), "w") as f:
+        f.write("m_2,abc,5\n")
+    out = L.convert_trace_csv(spark, os.path.join(folder, "machine_usage_*.csv"), "machine_usage",
+                              os.path.join(folder, "parquet"))
+    assert out.columns == ["machine_id", "time_stamp", "cpu_util_percent", "mem_util_percent", "mpki"]
+    assert sorted(tuple(r) for r in out.collect()) == [("m_1", 10.0, 20, 30, 7), ("m_2", None, 5, None, None)]
+
+
+def test_merge_latest_into_stored_state(spark):
+    from fleetlens.operators import current_state as CS
+
+    cols = "machine_id string, time_stamp bigint, cpu_num bigint, mem_size bigint, status string"
+    first = spark.createDataFrame([("m_1", 0, 64, 100, "USING"), ("m_2", 0, 96, 100, "IDLE")], cols)
+    stored = S.stage_parquet(CS.merge_latest(None, first, ["machine_id"], CS.MACHINE_STATUS_ORDER),
+                             os.path.join(scratch(), "v1"))
+    later = spark.createDataFrame([("m_1", 50, 64, 100, "OFFLINE"), ("m_2", 0, 96, 100, "IDLE"),
+                                   ("m_3", None, 8, 1, "USING")], cols)
+    merged = CS.merge_latest(stored, later, ["machine_id"], CS.MACHINE_STATUS_ORDER, require=["time_stamp"])
+    assert sorted(tuple(r) for r in merged.collect()) == [
+        ("m_1", 50, 64, 100, "OFFLINE"), ("m_2", 0, 96, 100, "IDLE")]
+
+
+def test_stage_parquet_replace(spark):
+    path = os.path.join(scratch(), "t")
+    df = spark.createDataFrame([(1,), (2,)], "a bigint")
+    S.stage_parquet(df, path)
+    again = S.stage_parquet(df.where("a = 1"), path, replace=True)
+    assert [r.a for r in again.collect()] == [1]
