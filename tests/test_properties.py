@@ -112,3 +112,17 @@ def test_grouped_cdf_matches_direct_counts(spark, pairs):
             cum = sum(1 for x in vs if x <= v)
             expected.append((g, v, vs.count(v), cum, cum / len(vs)))
     assert got == expected
+
+
+@SETTINGS
+@given(xs=st.lists(st.integers(min_value=-30, max_value=30), min_size=1, max_size=30),
+       points=st.integers(min_value=2, max_value=40), chunk=st.integers(min_value=1, max_value=12))
+def test_grid_cdf_matches_direct_counts(spark, xs, points, chunk):
+    got = sorted(tuple(r) for r in D.grid_ecdf(frame(spark, xs), "v", points, chunk=chunk).collect())
+    lo, hi, n = min(xs), max(xs), len(xs)
+    expected = []
+    for i in range(points):
+        share = 1.0 if lo == hi else sum(1 for v in xs if (v - lo) * (points - 1) <= i * (hi - lo)) / n
+        expected.append((i, lo + i * (hi - lo) / (points - 1), share))
+    assert [(i, c) for i, _, c in got] == [(i, c) for i, _, c in expected]
+    assert all(math.isclose(a, b, abs_tol=1e-9) for (_, a, _), (_, b, _) in zip(got, expected))
