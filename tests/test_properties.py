@@ -126,3 +126,19 @@ def test_grid_cdf_matches_direct_counts(spark, xs, points, chunk):
         expected.append((i, lo + i * (hi - lo) / (points - 1), share))
     assert [(i, c) for i, _, c in got] == [(i, c) for i, _, c in expected]
     assert all(math.isclose(a, b, abs_tol=1e-9) for (_, a, _), (_, b, _) in zip(got, expected))
+
+
+@SETTINGS
+@given(pairs=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(min_value=-9, max_value=9)),
+                      min_size=1, max_size=40))
+def test_exact_percentiles_match_numpy(spark, pairs):
+    import numpy as np
+
+    df = spark.createDataFrame(pairs, "g string, v bigint")
+    cum = D.with_cumulative(D.frequencies(df, "v", ["g"]), ["g"])
+    got = {r.g: r for r in D.exact_percentiles(cum, [5, 25, 50, 75, 95], ["g"]).collect()}
+    for g in {g for g, _ in pairs}:
+        vs = np.array([v for gg, v in pairs if gg == g], dtype=float)
+        assert got[g].n == len(vs)
+        for p in (5, 25, 50, 75, 95):
+            assert math.isclose(getattr(got[g], f"p{p}"), float(np.percentile(vs, p)), abs_tol=1e-9)
