@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -148,7 +149,7 @@ def repeated_spans(docs: DataFrame, search: Search) -> DataFrame:
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = _by_doc(batch)
+            batch = _by_doc(batch.filter(pc.greater(pc.fill_null(pc.list_value_length(batch.column(2)), 0), 0)))
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             lists = batch.column(2)
             bounds = lists.offsets.to_numpy()
@@ -171,7 +172,8 @@ def repeated_spans(docs: DataFrame, search: Search) -> DataFrame:
 
     listed = F.collect_list(F.struct("start", "count"))
     open_runs = judged.where("not repeated").groupBy(F.col("doc_id").alias("open_id")).agg(listed.alias("runs"))
-    compared = (docs.join(open_runs, F.col("doc_id") == F.col("open_id")).select("doc_id", "text", "runs")
+    # An outer join, as in with_spans: both then read the same shuffled copy of the texts.
+    compared = (docs.join(open_runs, F.col("doc_id") == F.col("open_id"), "left").select("doc_id", "text", "runs")
                 .mapInArrow(windows, "window bigint, doc_id bigint, start bigint, repeated boolean"))
     same = Window.partitionBy("window").orderBy("doc_id", "start")
     again = F.row_number().over(same) > 1 if within else F.col("doc_id") > F.first("doc_id").over(same)
