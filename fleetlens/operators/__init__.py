@@ -9,5 +9,5 @@
 - ``dependencies``: task dependency graphs parsed from task names, and task depths.
 - ``current_state``: latest record per key, and merging new records into a stored table.
 - ``quality``: repeated rows, incomplete rows, per-column null and range counts.
-- ``joins`` and ``ordering``: size-checked dimension joins, sorted output and previews.
+- ``ordering``: sorted output and previews.
 """

@@ -18,7 +18,6 @@ from fleetlens.functions.columns import (
     to_cores,
     used_cores,
 )
-from fleetlens.operators.joins import join_dimension
 
 _HOURLY_METRICS = (("cpu", "cpu_util_percent"), ("mem", "mem_util_percent"),
                    ("mpki", "mpki"), ("cpi", "cpi"))
@@ -53,7 +52,7 @@ def container_fleet_hourly(hourly: DataFrame) -> DataFrame:
 
 def cohort_container_hourly(hourly_by_machine: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Hourly container series per cohort of the hosting machine."""
-    tagged = join_dimension(hourly_by_machine, cohorts, "machine_id")
+    tagged = hourly_by_machine.join(cohorts, "machine_id")
     return _series(tagged, ["cohort"])
 
 

@@ -114,15 +114,15 @@ def task_instance_count_check(batch_task: DataFrame, batch_instance: DataFrame)
 def instance_retry_summary(batch_instance: DataFrame) -> DataFrame:
     """Per job: instances, attempts, instances with more than one attempt, and failed attempts.
 
-    An instance's attempts share its name, so attempts per name are counted
-    first (one row per job and name) and then summed per job; a job with a
-    very large share of the rows costs one partial row per name and partition.
+    An attempt is a job, task, instance name and ``seq_no``: repeated rows of it
+    count once, and instances of different tasks that share a name stay apart.
+    It failed if any of its rows says so.
     """
-    per_name = batch_instance.where(F.col("instance_name").isNotNull()).groupBy(
-        "job_name", "instance_name").agg(
-        F.count("*").alias("attempts"),
-        F.count_if(F.col("status") == F.lit("Failed")).alias("failed"))
-    return per_name.groupBy("job_name").agg(
+    instance = ["job_name", "task_name", "instance_name"]
+    attempts = batch_instance.where(F.col("instance_name").isNotNull()).groupBy(*instance, "seq_no").agg(
+        F.max(F.coalesce(F.col("status") == F.lit("Failed"), F.lit(False)).cast("int")).alias("failed"))
+    per_instance = attempts.groupBy(*instance).agg(F.count("*").alias("attempts"), F.sum("failed").alias("failed"))
+    return per_instance.groupBy("job_name").agg(
         F.count("*").alias("instances"),
         F.sum("attempts").cast("bigint").alias("attempts"),
         F.count_if(F.col("attempts") > 1).alias("retried_instances"),

@@ -22,7 +22,6 @@ from fleetlens.functions.columns import (
     parse_entity_id,
     time_bucket,
 )
-from fleetlens.operators.joins import join_dimension
 
 
 def machine_samples_15m(machine_usage: DataFrame) -> DataFrame:
@@ -86,7 +85,7 @@ def cluster_hourly(hourly: DataFrame) -> DataFrame:
 
 def cohort_hourly(hourly: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Hourly series per cohort: means of the hourly means of the cohort's machines."""
-    tagged = join_dimension(hourly, cohorts, "machine_id")
+    tagged = hourly.join(cohorts, "machine_id")
     return _hourly_means(tagged, ["cohort", "hour"], ["cpu", "mem", "mpki"])
 
 
@@ -95,7 +94,7 @@ def failure_domain_hourly(hourly: DataFrame, domains: DataFrame) -> DataFrame:
 
     ``domains`` maps machine_id to failure_domain_1; machines without a domain are left out.
     """
-    tagged = join_dimension(hourly, domains.where(F.col("failure_domain_1").isNotNull()), "machine_id")
+    tagged = hourly.join(domains.where(F.col("failure_domain_1").isNotNull()), "machine_id")
     out = tagged.groupBy("failure_domain_1", "hour").agg(
         F.count("*").alias("machines"), F.avg("cpu").alias("cpu"), F.avg("mem").alias("mem"))
     return out.select("failure_domain_1", "hour", bucket_to_days("hour", 24).alias("t_days"),
@@ -125,7 +124,7 @@ def cohort_daily_profile(machine_usage: DataFrame, cohorts: DataFrame) -> DataFr
         F.sum("cpu_util_percent").alias("cpu_sum"), F.count("cpu_util_percent").alias("cpu_n"),
         F.sum("mem_util_percent").alias("mem_sum"), F.count("mem_util_percent").alias("mem_n"),
     )
-    tagged = join_dimension(partial, cohorts, "machine_id")
+    tagged = partial.join(cohorts, "machine_id")
     out = tagged.groupBy("cohort", "day", "bucket").agg(
         F.try_divide(F.sum("cpu_sum"), F.sum("cpu_n")).alias("cpu"),
         F.try_divide(F.sum("mem_sum"), F.sum("mem_n")).alias("mem"),
@@ -163,7 +162,7 @@ def restrict_to_machines(df: DataFrame, machines: DataFrame) -> DataFrame:
     ever passes through the driver.
     """
     ids = machines.select("machine_id").distinct()
-    return join_dimension(df, ids, "machine_id", "left_semi")
+    return df.join(ids, "machine_id", "left_semi")
 
 
 def metric_values(df: DataFrame, metrics: list[str], keys: tuple[str, ...] = ()) -> DataFrame:

@@ -117,8 +117,9 @@ INSTANCE_RETRY_SUMMARY_SQL = """
 SELECT job_name, CAST(count(*) AS BIGINT) AS instances, CAST(sum(attempts) AS BIGINT) AS attempts,
        CAST(count(*) FILTER (WHERE attempts > 1) AS BIGINT) AS retried_instances,
        CAST(sum(failed) AS BIGINT) AS failed_attempts
-FROM (SELECT job_name, instance_name, count(*) AS attempts, count(*) FILTER (WHERE status = 'Failed') AS failed
-      FROM batch_instance WHERE instance_name IS NOT NULL GROUP BY 1, 2)
+FROM (SELECT job_name, task_name, instance_name, count(DISTINCT seq_no) AS attempts,
+             count(DISTINCT seq_no) FILTER (WHERE status = 'Failed') AS failed
+      FROM batch_instance WHERE instance_name IS NOT NULL GROUP BY 1, 2, 3)
 GROUP BY job_name
 """
 

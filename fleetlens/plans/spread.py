@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import distributions as D
 from fleetlens.operators import utilization as U
-from fleetlens.operators.joins import join_dimension
 from fleetlens.plans.common import load, staged_cohorts
 from fleetlens.plans.fleet import MACHINE_COHORTS_SQL
 from fleetlens.plans.utilization import CLUSTER_BUCKET_AVG_SQL, MACHINE_HOURLY_SQL
@@ -193,7 +192,7 @@ def cohort_values(spark: SparkSession, data_dir: str, grain: str = MACHINE_HOUR_
     metrics = list(metrics)
     parts = []
     if grain in (MACHINE_HOUR_GRAIN, MIXED_GRAIN):
-        hourly = join_dimension(U.machine_hourly(mu), cohorts, "machine_id")
+        hourly = U.machine_hourly(mu).join(cohorts, "machine_id")
         if grain == MIXED_GRAIN:
             hourly = hourly.where(F.col("cohort") == F.lit("colocated"))
         parts.append(U.metric_values(hourly, metrics, ("cohort",)).withColumn("w", F.lit(1).cast("bigint")))
@@ -202,7 +201,7 @@ def cohort_values(spark: SparkSession, data_dir: str, grain: str = MACHINE_HOUR_
                         F.col("mem_util_percent").alias("mem"), F.col("mkpi").alias("mpki"))
         counts = U.metric_values(raw, metrics, ("machine_id",)).groupBy("machine_id", "metric", "value").agg(
             F.count("*").alias("w"))
-        tagged = join_dimension(counts, cohorts, "machine_id")
+        tagged = counts.join(cohorts, "machine_id")
         if grain == MIXED_GRAIN:
             tagged = tagged.where(F.col("cohort") != F.lit("colocated"))
         parts.append(tagged.select("cohort", "metric", "value", "w"))

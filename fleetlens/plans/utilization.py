@@ -149,7 +149,8 @@ def machine_bucket_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean CPU and memory per machine per quarter-hour, staged as CSV and read back by name."""
     (mu,) = load(spark, data_dir, "machine_usage")
     means = U.machine_bucket_avg(U.machine_samples_15m(mu))
-    return stage_csv(means, run_folder(spark, "machine_bucket_avg"))
+    files = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return stage_csv(means.repartition(files, "machine_num"), run_folder(spark, "machine_bucket_avg"))
 
 
 def _cluster_bucket(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Spark's CSV writer trims text unless told otherwise; ids must come back exactly as they were.
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder of the session; staging needs one that every executor sees."""
     folder = spark.sparkContext.getCheckpointDir()
@@ -51,7 +55,7 @@ def stage_csv(df: DataFrame, path: str) -> DataFrame:
     swap two columns of the same type.
     """
     schema = df.schema
-    df.write.option("header", True).csv(path)
+    df.write.options(**EXACT_TEXT).option("header", True).csv(path)
     raw = df.sparkSession.read.option("header", True).option("inferSchema", False).csv(path)
     return raw.select([F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
@@ -60,9 +64,9 @@ def export_single_csv(df: DataFrame, path: str, order_by: list[str | Column]) ->
     """Write ``df`` sorted as one headerless CSV file (a single part in ``path``).
 
     A single file has a single writer, so use this for lists a plotting tool
-    loads whole, not for intermediate tables; the sort itself is distributed.
+    loads whole, not for intermediate tables; the task that writes also sorts.
     """
-    df.orderBy(*order_by).coalesce(1).write.option("header", False).csv(path)
+    df.orderBy(*order_by).coalesce(1).write.options(**EXACT_TEXT).option("header", False).csv(path)
 
 
 def read_value_list(spark: SparkSession, path: str, name: str, data_type: T.DataType) -> DataFrame:
@@ -84,11 +88,12 @@ def read_day(spark: SparkSession, path: str, day: int, day_col: str = "day") ->
 def split_by_machine(usage: DataFrame, path: str, key: str = "machine_id") -> None:
     """Write each machine's samples under its own ``key=<id>`` CSV folder, with headers.
 
-    Tasks write the machines they hold directly, with no shuffle, so a machine
-    with a very large share of the samples is spread over many tasks and files.
+    Samples are gathered by machine first, so a machine has one file; adaptive
+    execution splits a machine with a very large share over several.
     A rerun overwrites earlier output at ``path``.
     """
-    usage.write.mode("overwrite").partitionBy(key).option("header", True).csv(path)
+    (usage.hint("rebalance", key).write.mode("overwrite").partitionBy(key)
+     .options(**EXACT_TEXT).option("header", True).csv(path))
 
 
 def read_split_by_machine(spark: SparkSession, path: str, schema: T.StructType,

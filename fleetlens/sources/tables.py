@@ -29,6 +29,7 @@ def read_trace_csv(spark: SparkSession, path: str | list[str], table: str) -> Da
         spark.read.schema(struct_type(table))
         .option("header", False)
         .option("mode", "PERMISSIVE")
+        .option("quote", "")  # the files have no quoting; a quote is part of its field
         .csv(path)
     )
 

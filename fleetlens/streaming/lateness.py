@@ -15,11 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Batches up to this many rows compute their running maximum in one task; larger
-# batches are cut into ranges of arrival order, each handled by its own task.
-SINGLE_RANGE_ROWS = 2_000_000
-
-
 def _ranges(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
@@ -31,7 +26,7 @@ def batch_summary(df: DataFrame, order_col: str, time_col: str) -> tuple[int, fl
     row = df.agg(F.count("*"), F.max(time_col),
                  F.percentile_approx(order_col, fractions, 10 * p)).collect()[0]
     n, top, bounds = int(row[0]), row[1], list(row[2] or [])
-    if n <= SINGLE_RANGE_ROWS or p == 1:
+    if p == 1:
         bounds = []
     return n, top, bounds
 

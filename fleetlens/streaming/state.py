@@ -25,7 +25,9 @@ def read_path(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet data at ``path``, or None if nothing was written there."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # unreadable state must not pass for none
+            raise
         return None
 
 

@@ -289,8 +289,10 @@ def test_instance_retry_summary(spark):
         ("i1", "t", "j", "1", "Failed", 0, 5, "m_1", 1, 2, None, None, None, None),
         ("i1", "t", "j", "1", "Terminated", 6, 9, "m_1", 2, 2, None, None, None, None),
         ("i2", "t", "j", "1", "Terminated", 0, 5, "m_1", 1, 1, None, None, None, None),
+        ("i2", "t", "j", "1", "Terminated", 0, 5, "m_1", 1, 1, None, None, None, None),
+        ("i2", "u", "j", "1", "Terminated", 7, 8, "m_1", 1, 1, None, None, None, None),
         ("i3", "t", "k", "1", "Failed", 0, 5, "m_1", 1, 1, None, None, None, None)], BI)
-    assert rows(R.instance_retry_summary(bi)) == [("j", 2, 3, 1, 1), ("k", 1, 1, 0, 1)]
+    assert rows(R.instance_retry_summary(bi)) == [("j", 3, 4, 1, 1), ("k", 1, 1, 0, 1)]
 
 
 def test_task_dependency_depth(spark):

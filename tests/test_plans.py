@@ -51,21 +51,3 @@ def test_repartitioning_changes_nothing(spark):
     a = sorted(U.machine_hourly(mu).collect())
     b = sorted(U.machine_hourly(mu.repartition(7)).collect())
     assert a == b
-
-
-def test_dimension_join_broadcasts_only_within_the_limit(spark):
-    from fleetlens.operators.joins import join_dimension
-
-    fact = spark.createDataFrame([(i % 5, i) for i in range(50)], "k bigint, v bigint")
-    dim = spark.createDataFrame([(i, f"d{i}") for i in range(5)], "k bigint, name string")
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        small = join_dimension(fact, dim, "k", max_rows=5)
-        large = join_dimension(fact, dim, "k", max_rows=4)
-        assert "BroadcastHashJoin" in plan_text(small)
-        assert "BroadcastHashJoin" not in plan_text(large)
-        assert sorted(small.collect()) == sorted(large.collect())
-        assert large.count() == 50
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)

@@ -75,21 +75,14 @@ def test_cohorts_are_disjoint_and_cover(spark, online, batch):
 
 @SETTINGS
 @given(times=st.lists(st.integers(min_value=0, max_value=40), min_size=1, max_size=60),
-       allowed=st.integers(min_value=0, max_value=15), carried=st.one_of(st.none(), st.integers(0, 40)),
-       ranged=st.booleans())
-def test_late_flags_match_a_direct_loop(spark, times, allowed, carried, ranged):
+       allowed=st.integers(min_value=0, max_value=15), carried=st.one_of(st.none(), st.integers(0, 40)))
+def test_late_flags_match_a_direct_loop(spark, times, allowed, carried):
     from fleetlens.streaming import lateness
 
     df = spark.createDataFrame([(i, float(t)) for i, t in enumerate(times)], "seq bigint, time_stamp double")
-    limit = lateness.SINGLE_RANGE_ROWS
-    try:
-        if ranged:
-            lateness.SINGLE_RANGE_ROWS = 0
-        _, top, bounds = lateness.batch_summary(df, "seq", "time_stamp")
-        got = [r.late for r in lateness.flag_late(df, "seq", "time_stamp", carried, allowed, bounds)
-               .orderBy("seq").collect()]
-    finally:
-        lateness.SINGLE_RANGE_ROWS = limit
+    _, top, bounds = lateness.batch_summary(df, "seq", "time_stamp")
+    got = [r.late for r in lateness.flag_late(df, "seq", "time_stamp", carried, allowed, bounds)
+           .orderBy("seq").collect()]
     expected, best = [], carried
     for t in times:
         expected.append(best is not None and t < best - allowed)
