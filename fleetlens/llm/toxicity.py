@@ -140,9 +140,13 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 900, batch: int = 64,
     epochs = min(40, -(-steps * batch * 5 // (4 * len(labels))))
     data, offsets = hashing.buffers(texts)
     codes, first = word_codes(data, offsets)
-    text = np.repeat(np.arange(len(labels)), np.diff(first))
-    seen = np.unique(np.concatenate([text << CODE_BITS | codes[:, k] for k in range(codes.shape[1])]))
-    documents = np.bincount(seen & ((1 << CODE_BITS) - 1), minlength=1 << CODE_BITS)
+    parts = range(0, len(labels), 200)  # keeps the driver's memory flat
+    documents = np.zeros(1 << CODE_BITS, np.int64)
+    for i in parts:
+        ends = first[i:i + 201]
+        text = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
+        seen = np.unique(text[:, None] << CODE_BITS | codes[ends[0]:ends[-1]]) & ((1 << CODE_BITS) - 1)
+        np.add.at(documents, seen, 1)
     common = np.flatnonzero(documents >= 4 + len(labels) // 500)  # rarer ones would be learnt by heart
     row_of_code = np.zeros(1 << CODE_BITS, np.int32)
     row_of_code[common] = np.arange(len(common)) + 1
@@ -168,7 +172,8 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 900, batch: int = 64,
                 move = mean[k] / (1 - 0.9 ** step) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-6)
                 model.parameters[k] -= (rate * (1 - epoch / epochs) * (move + 0.01 * model.parameters[k])).astype(np.float32)
             model.parameters["words"][0] = 0
-    margins, language = model.margin(codes, first), model.language(codes, first)
+    margins, language = (np.concatenate([f(codes[first[i]:first[min(i + 200, len(labels))]], first[i:i + 201] - first[i])
+                                         for i in parts]) for f in (model.margin, model.language))
     overall = _threshold(margins[held], labels[held], 0.0)
     model.thresholds[:] = [_threshold(margins[held & (language == k)], labels[held & (language == k)], overall)
                            for k in range(len(model.thresholds))]
