@@ -140,7 +140,7 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def text_slices(offsets: np.ndarray, size: int = 4 * BLOCK) -> Iterator[tuple[int, int]]:
+def text_slices(offsets: np.ndarray, size: int = BLOCK) -> Iterator[tuple[int, int]]:
     """Cut texts into runs (first text, end text) of at most ``size`` bytes, or a single text."""
     i, n = 0, len(offsets) - 1
     while i < n:
