@@ -7,7 +7,9 @@ less what chance alone makes equal, estimates their similarity and drops most fa
 The rest are compared on their full shingle sets.
 
 Documents with the same shingles are treated as one throughout, so copies cost nothing.
-In a band's group every member is compared with the group's hubs, not with every other.
+In a band's group every member is first compared with the group's hubs, which links most
+of what belongs together.  Members that are still in another component than most of their
+group are then compared with all of it, sketch by sketch in blocks.
 """
 
 from __future__ import annotations
@@ -31,6 +33,9 @@ BUCKETS = 64
 BAND = 3  # buckets that must agree; a pair at 80 % is missed once in three million
 MANTISSA = 10  # bits kept after the leading one
 SLACK = 0.2  # four standard errors of a similarity estimated from 64 buckets
+BLOCK = 512  # sketches on either side of a block of comparisons
+FINE_BITS = 10  # a fine sketch has 2 ** FINE_BITS one-byte registers
+FINE_SLACK = 0.05  # four standard errors of a similarity estimated from a fine sketch
 
 _borrow = np.argsort(np.random.default_rng(7).random((BUCKETS, BUCKETS)), axis=1)
 _borrow = np.array([[j, *row[row != j]] for j, row in enumerate(_borrow)])  # where an empty bucket looks for a value
@@ -81,7 +86,7 @@ def _sketch(docs: DataFrame, words: int) -> DataFrame:
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        registers = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(-1, BUCKETS)
+        registers = _registers(batch.column(1))
         bands = registers[:, :BUCKETS // BAND * BAND].reshape(len(registers), -1, BAND).astype(np.uint64)
         key = np.broadcast_to(np.arange(bands.shape[1], dtype=np.uint64), bands.shape[:2])
         for part in range(BAND):
@@ -91,11 +96,26 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(np.repeat(batch.column(0).to_numpy(zero_copy_only=False), bands.shape[1]))], ["band", "id"])
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of shingle sets, each member of a band's group with the hubs of it."""
+def _alike(left: np.ndarray, right: np.ndarray, n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
+    """Which rows of two arrays of sketches, of sets of n and m shingles, may be similar enough."""
+    base = chance(n, m)
+    share = ((left == right).mean(axis=1) - base) / (1 - base)
+    return (share >= percent / 100 - SLACK) & (100 * np.minimum(n, m) >= percent * np.maximum(n, m))
+
+
+def _registers(sketches: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint16).reshape(-1, BUCKETS)
+
+
+def _band_members(sets: DataFrame) -> DataFrame:
+    """band, id and size of every group of two or more shingle sets that agree in a band."""
     bands = stage(sets.select("id", "sketch").mapInArrow(_bands, "band bigint, id bigint"), "bands")
     groups = bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    members = stage(bands.join(groups, "band"), "band-members")
+    return stage(bands.join(groups, "band"), "band-members")
+
+
+def _hub_candidates(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of shingle sets, each member of a band's group with the hubs of it."""
     # The text that others were made from shares bands with most of them.  With the first and the
     # last member beside it, groups of up to three have all their pairs compared.
     central = members.groupBy("id").agg(F.sum("size").alias("weight"))
@@ -107,12 +127,8 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
 
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint16).reshape(-1, BUCKETS)
-                           for k in (2, 3))
             n, m = (batch.column(k).to_numpy(zero_copy_only=False).astype(float) for k in (4, 5))
-            base = chance(n, m)
-            share = ((left == right).mean(axis=1) - base) / (1 - base)
-            keep = (share >= percent / 100 - SLACK) & (100 * np.minimum(n, m) >= percent * np.maximum(n, m))
+            keep = _alike(_registers(batch.column(2)), _registers(batch.column(3)), n, m, percent)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     side = lambda name: sets.select(F.col("id").alias(name), F.col("sketch").alias(f"{name}_sketch"),
@@ -121,6 +137,80 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "a_sketch", "b_sketch", "a_size", "b_size").mapInArrow(alike, "a bigint, b bigint"))
 
 
+def fine_sketches(keys: np.ndarray, rows: int) -> np.ndarray:
+    """A byte of the least hash in each of many buckets of each row's shingles; 0 for an empty bucket."""
+    bucket = keys >> np.uint64(48 - FINE_BITS)
+    new = np.append(True, bucket[1:] != bucket[:-1])[:len(keys)]
+    out = np.zeros(rows << FINE_BITS, np.uint8)
+    out[bucket[new].astype(np.int64)] = hashing.mix(keys[new] & np.uint64((1 << 48) - 1)) % np.uint64(255) + np.uint64(1)
+    return out.reshape(rows, -1)
+
+
+def _fine(docs: DataFrame, words: int) -> DataFrame:
+    """id and fine sketch of every document."""
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = hashing.buffers(batch.column(1))
+            for i, j in hashing.text_slices(offsets):
+                keys = shingle_keys(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], words)
+                registers = pa.array([r.tobytes() for r in fine_sketches(keys, j - i)], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0)[i:j], registers], ["id", "fine"])
+
+    return docs.select("doc_id", "text").mapInArrow(sketch, "id bigint, fine binary")
+
+
+def _other_candidates(docs: DataFrame, sets: DataFrame, members: DataFrame, found: DataFrame, words: int,
+                      percent: int) -> DataFrame:
+    """Pairs (a, b) that share a band but neither a component of ``found`` nor a hub.
+
+    Of each group, the members outside its most frequent component meet all members.  Both
+    sides are dealt into blocks, so that a large group spreads over many tasks.
+    """
+    placed = (members.where("size > 3").join(found, "id", "left")
+              .select("band", "id", F.coalesce("component", "id").alias("component")))
+    parts = placed.groupBy("band", "component").agg(F.count("*").alias("part"))
+    groups = (parts.groupBy("band").agg(F.sum("part").alias("size"), F.max(F.struct("part", "component")).alias("main"))
+              .where("main.part < size")
+              .select("band", F.col("main.component").alias("main"), F.ceil(F.col("size") / BLOCK).alias("blocks"),
+                      F.ceil((F.col("size") - F.col("main.part")) / BLOCK).alias("rest_blocks")))
+    open_groups = stage(placed.join(groups, "band"), "open-bands")
+    wanted = open_groups.select(F.col("id").alias("doc_id")).distinct()
+    sketched = stage(_fine(docs.join(wanted, "doc_id", "left_semi"), words).join(
+        sets.select("id", "sketch", "n_shingles"), "id"), "fine-sketches")
+    rows = open_groups.join(sketched, "id")
+    block = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).alias("block")
+    dealt = lambda df, n, name: df.groupBy("band", block(n)).agg(
+        F.first("blocks").alias("blocks"), F.first("rest_blocks").alias("rest_blocks"),
+        F.collect_list(F.struct("id", "component", "n_shingles", "sketch", "fine")).alias(name))
+    every = dealt(rows, "blocks", "every").select(
+        "band", "block", F.explode(F.sequence(F.lit(0), F.col("rest_blocks") - 1)).alias("rest_block"), "every")
+    rest = dealt(rows.where("component <> main"), "rest_blocks", "rest").select(
+        "band", F.col("block").alias("rest_block"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "rest")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                (ids, part, n, left, fine), (others, other_part, m, right, other_fine) = (
+                    (*(v.field(k).to_numpy(zero_copy_only=False) for k in range(3)), _registers(v.field(3)),
+                     np.frombuffer(b"".join(v.field(4).to_pylist()), np.uint8).reshape(len(v), -1))
+                    for v in (batch.column(k)[row].values for k in (0, 1)))
+                pairs = []
+                for k in range(len(others)):
+                    near = np.flatnonzero(part != other_part[k])
+                    size = np.full(len(near), float(m[k]))
+                    near = near[_alike(left[near], right[k], n[near].astype(float), size, percent)]
+                    one, other = fine[near], other_fine[k]
+                    same = ((one == other) & (other > 0)).sum(axis=1)
+                    near = near[same >= (percent / 100 - FINE_SLACK) * ((one | other) > 0).sum(axis=1)]
+                    pairs.append(np.stack([np.minimum(ids[near], others[k]), np.maximum(ids[near], others[k])]))
+                a, b = np.concatenate(pairs, axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return (every.join(rest, ["band", "block", "rest_block"]).select("every", "rest")
+            .mapInArrow(compare, "a bigint, b bigint").distinct())
+
+
 def _confirmed(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are alike enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,8 +241,13 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     sketched = stage(_sketch(docs, words), "sketches")
     sets = stage(sketched.where("n_shingles > 0").groupBy("n_shingles", "high", "low")
                  .agg(F.min("doc_id").alias("id"), F.first("sketch").alias("sketch")), "shingle-sets")
-    links = stage(_confirmed(docs, _candidates(sets, percent), words, percent), "near-links")
+    members = _band_members(sets)
+    links = stage(_confirmed(docs, _hub_candidates(sets, members, percent), words, percent), "near-links")
     found = connected_components(links)
+    others = stage(_other_candidates(docs, sets, members, found, words, percent), "other-pairs")
+    more = stage(_confirmed(docs, others, words, percent), "other-links")
+    if not more.isEmpty():
+        found = connected_components(links.unionByName(more))
     component = (sets.join(found, "id", "left")
                  .select("high", "low", "n_shingles", F.coalesce("component", "id").alias("component_id")))
     return (sketched.join(component, ["n_shingles", "high", "low"], "left")

@@ -143,18 +143,23 @@ def test_repeated_passages_are_cut(docs, texts, nothing):
     assert passage_dedup.drop_repeated_passages(nothing).count() == 0
 
 
-def test_near_duplicates_match_all_pairs(docs, texts, nothing):
+def linked_by_all_pairs(texts, words=5):
     def shingles(t):
         w = [x.lower() for x in WORD.findall(t or "")]
-        return {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
+        return {tuple(w[k:k + words]) for k in range(max(1, len(w) - words + 1))} if w else set()
 
     sets = {i: shingles(t) for i, t in texts.items()}
+    links = [(i, j) for i in sets for j in sets
+             if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
     group = {i: i for i in sets}
     for _ in sets:
-        for i in sets:
-            for j in sets:
-                if sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
-                    group[i] = group[j] = min(group[i], group[j])
+        for i, j in links:
+            group[i] = group[j] = min(group[i], group[j])
+    return sets, group
+
+
+def test_near_duplicates_match_all_pairs(docs, texts, nothing):
+    sets, group = linked_by_all_pairs(texts)
     found = by_id(near_duplicates.near_duplicates(docs), "n_shingles", "component_id")
     assert found == {i: (len(s), group[i]) for i, s in sets.items()}
     kept = near_duplicates.drop_near_duplicates(docs)
@@ -162,6 +167,21 @@ def test_near_duplicates_match_all_pairs(docs, texts, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_that_no_hub_links(spark):
+    rng = random.Random(11)  # invented words; every text is an edited copy of one
+    base = [f"w{rng.randrange(5000)}" for _ in range(400)]
+    texts = {}
+    for i in range(150):
+        words, span = list(base), rng.randrange(0, 350)
+        for k in range(span, span + rng.choice([20, 30, 40, 45, 50])):
+            words[k % 400] = f"x{i % 75}-{k}" if k % 3 else f"y{i}-{k}"
+        texts[i] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    sets, group = linked_by_all_pairs(texts)
+    assert len(set(group.values())) > 1
+    assert by_id(near_duplicates.near_duplicates(docs), "component_id") == {i: (g,) for i, g in group.items()}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91)], "a bigint, b bigint")
     found = {r.id: r.component for r in components.connected_components(links).collect()}
