@@ -34,8 +34,8 @@ BAND = 3  # buckets that must agree; a pair at 80 % is missed once in three mill
 MANTISSA = 10  # bits kept after the leading one
 SLACK = 0.2  # four standard errors of a similarity estimated from 64 buckets
 BLOCK = 512  # sketches on either side of a block of comparisons
-FINE_BITS = 10  # a fine sketch has 2 ** FINE_BITS one-byte registers
-FINE_SLACK = 0.05  # four standard errors of a similarity estimated from a fine sketch
+FINE_BITS = 11  # a fine sketch has 2 ** FINE_BITS one-byte registers
+BAND_BITS = 5  # low bits of a band's key, which hold its number
 
 _borrow = np.argsort(np.random.default_rng(7).random((BUCKETS, BUCKETS)), axis=1)
 _borrow = np.array([[j, *row[row != j]] for j, row in enumerate(_borrow)])  # where an empty bucket looks for a value
@@ -91,8 +91,9 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = np.broadcast_to(np.arange(bands.shape[1], dtype=np.uint64), bands.shape[:2])
         for part in range(BAND):
             key = key << np.uint64(16) | bands[:, :, part]
+        key = hashing.mix(key) >> np.uint64(BAND_BITS) << np.uint64(BAND_BITS) | np.arange(bands.shape[1], dtype=np.uint64)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(hashing.mix(key.reshape(-1)).view(np.int64)),
+            [pa.array(key.reshape(-1).view(np.int64)),
              pa.array(np.repeat(batch.column(0).to_numpy(zero_copy_only=False), bands.shape[1]))], ["band", "id"])
 
 
@@ -103,6 +104,24 @@ def _alike(left: np.ndarray, right: np.ndarray, n: np.ndarray, m: np.ndarray, pe
     return (share >= percent / 100 - SLACK) & (100 * np.minimum(n, m) >= percent * np.maximum(n, m))
 
 
+def _first_band(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Number of the first band in which each row of ``left`` agrees with ``right``."""
+    return (left == right)[:, :BUCKETS // BAND * BAND].reshape(len(left), BUCKETS // BAND, BAND).all(axis=2).argmax(axis=1)
+
+
+def _finely_alike(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which rows of ``left`` may be similar enough to ``right``, by fine sketches; ``sizes`` are of both sets together.
+
+    The least hashes of the buckets are a sample without replacement of the union of two sets,
+    so the error shrinks as the sample nears the whole.  Four standard errors are allowed.
+    """
+    least = percent / 100
+    sample = ((left | right) > 0).sum(axis=1)
+    union = np.maximum(sizes / (1 + least), sample)
+    error = np.sqrt(least * (1 - least) * (1 / sample - 1 / union)) + 1 / sample
+    return ((left == right) & (right > 0)).sum(axis=1) >= (least - 4 * error) * sample
+
+
 def _registers(sketches: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(sketches.to_pylist()), np.uint16).reshape(-1, BUCKETS)
 
@@ -195,19 +214,19 @@ def _other_candidates(docs: DataFrame, sets: DataFrame, members: DataFrame, foun
                     (*(v.field(k).to_numpy(zero_copy_only=False) for k in range(3)), _registers(v.field(3)),
                      np.frombuffer(b"".join(v.field(4).to_pylist()), np.uint8).reshape(len(v), -1))
                     for v in (batch.column(k)[row].values for k in (0, 1)))
+                band = batch.column(2)[row].as_py() & (1 << BAND_BITS) - 1
                 pairs = []
                 for k in range(len(others)):
                     near = np.flatnonzero(part != other_part[k])
                     size = np.full(len(near), float(m[k]))
                     near = near[_alike(left[near], right[k], n[near].astype(float), size, percent)]
-                    one, other = fine[near], other_fine[k]
-                    same = ((one == other) & (other > 0)).sum(axis=1)
-                    near = near[same >= (percent / 100 - FINE_SLACK) * ((one | other) > 0).sum(axis=1)]
+                    near = near[_first_band(left[near], right[k]) == band]  # other bands leave the pair to the first
+                    near = near[_finely_alike(fine[near], other_fine[k], n[near] + m[k], percent)]
                     pairs.append(np.stack([np.minimum(ids[near], others[k]), np.maximum(ids[near], others[k])]))
                 a, b = np.concatenate(pairs, axis=1)
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    return (every.join(rest, ["band", "block", "rest_block"]).select("every", "rest")
+    return (every.join(rest, ["band", "block", "rest_block"]).select("every", "rest", "band")
             .mapInArrow(compare, "a bigint, b bigint").distinct())
 
 
