@@ -2,11 +2,11 @@
 
 Everything here works from a frequency table, one row per group and distinct
 value, so repeated values cost nothing.  Running totals over that table use a
-range-wise prefix sum: approximate quantiles split each group's value range
-into about ``spark.sql.shuffle.partitions`` ranges, a window sums within each
-range in its own task, and a small table of range totals supplies the offset
-of every range.  No step puts a whole group into one task or on the driver,
-and only per-group summaries (a few numbers per group) are ever joined back.
+range-wise prefix sum: the table is staged in ranges of group and value, a
+window sums within each range in its own task, and a small table of range
+totals supplies the offset of every range.  No step puts a whole group into
+one task or on the driver, and only per-group summaries (a few numbers per
+group) are ever joined back.
 
 Groups are given by ``by``, a list of column names.  Nulls are ignored and an
 empty group gives no rows.
@@ -20,16 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetlens.sources.staging import run_folder, stage_parquet
+
 # Points per chunk of an evenly spaced grid; each chunk's running total runs in one task.
 GRID_CHUNK = 1 << 16
-# Most value ranges a running total is cut into; finding a row's range scans the
-# range bounds, so the count is capped to keep that per-row cost small.
-MAX_RANGES = 512
-
-
-def _ranges(df: DataFrame) -> int:
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(n, MAX_RANGES))
 
 
 def _attach(df: DataFrame, small: DataFrame, by: list[str]) -> DataFrame:
@@ -94,16 +88,8 @@ def prefix_sum(df: DataFrame, by: list[str] | None, order_col: str, weight_col:
     ``order_col`` order, within each group.  Equal ``order_col`` values get the same total.
     """
     by = list(by or [])
-    p = _ranges(df)
-    work = df
-    if p > 1:
-        fractions = [i / p for i in range(1, p)]
-        bounds = df.groupBy(*by).agg(
-            F.percentile_approx(order_col, fractions, 10 * p).alias("_bounds"))
-        work = _attach(df, bounds, by).withColumn(
-            "_r", F.size(F.filter("_bounds", lambda b: b < F.col(order_col)))).drop("_bounds")
-    else:
-        work = df.withColumn("_r", F.lit(0))
+    ranged = df.repartitionByRange(*by, order_col).withColumn("_r", F.spark_partition_id())
+    work = stage_parquet(ranged, run_folder(df.sparkSession, "ranges"))
     inside = Window.partitionBy(*by, "_r").orderBy(order_col).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = work.withColumn("_local", F.sum(weight_col).over(inside))
@@ -171,9 +157,9 @@ def grid_ecdf(df: DataFrame, value_col: str, points: int | str, by: list[str] |
     values v with (v - min) * (points - 1) <= i * (max - min).  If min = max every
     cdf is 1.
 
-    Values are counted per grid index first, so the work on the data is one
-    aggregation.  The grid is cut into chunks of ``chunk`` points, each with a
-    start marker: a running total over the distinct indices of a chunk (its own
+    Equal values are counted first, so the work on the data is one aggregation
+    and only distinct values meet their group's summary.  The grid is cut into
+    chunks of ``chunk`` points, each with a start marker: a running total over the distinct indices of a chunk (its own
     task) plus the chunk's offset (from a small table of chunk totals) gives the
     CDF at each index, and each index row is expanded into the run of grid
     points up to the next index.  Grid rows are generated, never joined or
@@ -183,12 +169,13 @@ def grid_ecdf(df: DataFrame, value_col: str, points: int | str, by: list[str] |
     values = df.where(F.col(value_col).isNotNull())
     g = F.col(points) if isinstance(points, str) else F.lit(points).cast("bigint")
     integral = isinstance(df.schema[value_col].dataType, (T.LongType, T.IntegerType, T.ShortType))
-    stats = values.groupBy(*by).agg(
+    counted = values.groupBy(*by, value_col).agg(F.count("*").alias("_m"), F.max(g).cast("bigint").alias("_p"))
+    stats = counted.groupBy(*by).agg(
         F.min(value_col).alias("_lo"), F.max(value_col).alias("_hi"),
-        F.count("*").alias("_n"), F.max(g).cast("bigint").alias("_g"))
-    tagged = _attach(values.select(*by, value_col), stats, by)
+        F.sum("_m").alias("_n"), F.max("_p").alias("_g"))
+    tagged = _attach(counted.select(*by, value_col, "_m"), stats, by)
     idx = grid_index_expr(f"`{value_col}`", "_lo", "_hi", "_g", integral)
-    counts = tagged.groupBy(*by, idx.alias("i")).agg(F.count("*").alias("_c"))
+    counts = tagged.groupBy(*by, idx.alias("i")).agg(F.sum("_m").alias("_c"))
     c = F.lit(chunk).cast("bigint")
     last_chunk = F.floor((F.col("_g") - 1) / c).cast("bigint")
     starts = stats.select(*by, F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)).alias("_k")).select(

@@ -64,9 +64,15 @@ def export_single_csv(df: DataFrame, path: str, order_by: list[str | Column]) ->
     """Write ``df`` sorted as one headerless CSV file (a single part in ``path``).
 
     A single file has a single writer, so use this for lists a plotting tool
-    loads whole, not for intermediate tables; the task that writes also sorts.
+    loads whole, not for intermediate tables.  Equal rows reach that writer once,
+    with their count; it sorts the distinct rows and repeats each as it writes.
     """
-    df.orderBy(*order_by).coalesce(1).write.options(**EXACT_TEXT).option("header", False).csv(path)
+    run = 1 << 16  # copies made at a time, so that a very frequent row needs no long array
+    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_times"))
+    (counted.repartition(1).sortWithinPartitions(*order_by)
+     .withColumn("_run", F.explode(F.expr(f"sequence(0, (_times - 1) div {run})")))
+     .withColumn("_copy", F.explode(F.expr(f"sequence(1, least({run}, _times - _run * {run}))")))
+     .select(*df.columns).write.options(**EXACT_TEXT).option("header", False).csv(path))
 
 
 def read_value_list(spark: SparkSession, path: str, name: str, data_type: T.DataType) -> DataFrame:

@@ -80,13 +80,13 @@ def test_stage_csv_binds_by_name(spark):
 
 def test_single_csv_export_is_sorted(spark):
     path = os.path.join(scratch(), "ids")
-    df = spark.createDataFrame([(v,) for v in (5, 1, 4, 2, 3)], "d bigint").repartition(3)
+    df = spark.createDataFrame([(v,) for v in (5, 1, 4, 2, 3, 4)], "d bigint").repartition(3)
     S.export_single_csv(df, path, ["d"])
     parts = [p for p in os.listdir(path) if p.startswith("part-")]
     assert len(parts) == 1
     with open(os.path.join(path, parts[0])) as f:
-        assert f.read().split() == ["1", "2", "3", "4", "5"]
-    assert [r[0] for r in S.read_value_list(spark, path, "d", T.LongType()).collect()] == [1, 2, 3, 4, 5]
+        assert f.read().split() == ["1", "2", "3", "4", "4", "5"]
+    assert [r[0] for r in S.read_value_list(spark, path, "d", T.LongType()).collect()] == [1, 2, 3, 4, 4, 5]
 
 
 def test_day_partition_read_prunes(spark):
