@@ -7,18 +7,15 @@ and no dependencies.
 
 A task's depth is the length of the longest chain of dependencies leading to
 it: 0 without dependencies on tasks of its job, else one more than its
-deepest dependency.  It is found by repeated relaxation, each round a join of
-the dependency edges out of tasks whose depth changed in the previous round
-and a max per task, until no depth changes; each round is staged so plans do
-not grow.  Depths are clamped at
-the job's task count: in a graph without cycles no depth reaches it, so a
-task that does lies on or after a cycle of malformed names and gets a null
-depth.
+deepest dependency.  Each round resolves the tasks whose dependencies are all
+resolved, which gives them the round's number as their depth, and keeps only
+the dependencies of the others.  When a round resolves no task, what remains
+lies on or after a cycle of malformed names and gets a null depth.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.sources.staging import run_folder, stage_parquet
@@ -52,35 +49,30 @@ def task_depths(batch_task: DataFrame) -> DataFrame:
     tasks = stage_parquet(parse_task_names(batch_task), run_folder(spark, "task_names"))
     numbered = tasks.where(F.col("task_num").isNotNull())
     nodes = numbered.select("job_name", "task_num").distinct()
-    sizes = nodes.groupBy("job_name").agg(F.count("*").alias("_size"))
     edges = (
         numbered.select("job_name", "task_num", F.explode("deps").alias("dep")).distinct()
         .join(nodes.select("job_name", F.col("task_num").alias("dep")), ["job_name", "dep"], "left_semi")
     )
     edges = stage_parquet(edges, run_folder(spark, "task_edges"))
-    depth = stage_parquet(nodes.join(sizes, "job_name").withColumn("depth", F.lit(0).cast("bigint")),
-                          run_folder(spark, "task_depth"))
-    frontier = depth
+    rounds = run_folder(spark, "task_rounds")
+    of_task = Window.partitionBy("job_name", "task_num")
+    left, depth = edges, 0
+    resolved = nodes.join(edges, ["job_name", "task_num"], "left_anti")
     while True:
-        # Depths only grow, so only edges out of tasks whose depth changed last round can
-        # raise a depth now: each round joins the edges to that frontier, not to every task.
-        parents = frontier.select("job_name", F.col("task_num").alias("dep"), F.col("depth").alias("_d"))
-        reach = edges.join(parents, ["job_name", "dep"]).groupBy("job_name", "task_num").agg(
-            (F.max("_d") + 1).alias("_new"))
-        new_depth = F.least(F.greatest("depth", F.coalesce("_new", F.lit(0))), F.col("_size"))
-        relaxed = depth.join(reach, ["job_name", "task_num"], "left").select(
-            "job_name", "task_num", "_size", new_depth.alias("depth"),
-            (new_depth > F.col("depth")).alias("_changed"))
-        staged = stage_parquet(relaxed, run_folder(spark, "task_depth"))
-        depth = staged.drop("_changed")
-        frontier = staged.where(F.col("_changed")).drop("_changed")
-        if frontier.limit(1).count() == 0:
+        depth += 1
+        met = resolved.select("job_name", F.col("task_num").alias("dep"), F.lit(True).alias("met"))
+        judged = (left.join(met, ["job_name", "dep"], "left")
+                  .withColumn("open", F.max(F.col("met").isNull()).over(of_task))
+                  .where("met is null or not open").drop("met"))
+        staged = stage_parquet(judged, f"{rounds}/depth={depth}")
+        left = staged.where("open").drop("open")
+        resolved = staged.where("not open").select("job_name", "task_num").distinct()
+        if resolved.isEmpty():
             break
+    final = (spark.read.parquet(rounds).where("not open")
+             .select("job_name", "task_num", F.col("depth").cast("bigint").alias("depth")).distinct())
     counts = edges.groupBy("job_name", "task_num").agg(F.count("*").alias("dependencies"))
-    final = depth.select("job_name", "task_num",
-                         F.when(F.col("depth") < F.col("_size"), F.col("depth")).alias("depth"))
-    out = tasks.join(final, ["job_name", "task_num"], "left").join(counts, ["job_name", "task_num"], "left")
-    return out.select(
-        "job_name", "task_name", "task_num",
-        F.coalesce("dependencies", F.lit(0)).cast("bigint").alias("dependencies"),
-        F.when(F.col("task_num").isNull(), F.lit(0).cast("bigint")).otherwise(F.col("depth")).alias("depth"))
+    return (tasks.join(final, ["job_name", "task_num"], "left").join(counts, ["job_name", "task_num"], "left")
+            .select("job_name", "task_name", "task_num",
+                    F.coalesce("dependencies", F.lit(0)).cast("bigint").alias("dependencies"),
+                    F.when(F.col("dependencies").isNull(), F.lit(0).cast("bigint")).otherwise(F.col("depth")).alias("depth")))
