@@ -265,10 +265,15 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     found = connected_components(links)
     others = stage(_other_candidates(docs, sets, members, found, words, percent), "other-pairs")
     more = stage(_confirmed(docs, others, words, percent), "other-links")
-    if not more.isEmpty():
-        found = connected_components(links.unionByName(more))
-    component = (sets.join(found, "id", "left")
-                 .select("high", "low", "n_shingles", F.coalesce("component", "id").alias("component_id")))
+    placed = sets.join(found, "id", "left").select(
+        "id", "high", "low", "n_shingles", F.coalesce("component", "id").alias("first_component"))
+    # The links found last join whole components, so only those are followed again.
+    of = lambda name: placed.select(F.col("id").alias(name), F.col("first_component").alias(f"{name}_component"))
+    between = more.join(of("a"), "a").join(of("b"), "b").select(
+        F.col("a_component").alias("a"), F.col("b_component").alias("b"))
+    joined = connected_components(between).select(F.col("id").alias("first_component"), "component")
+    component = placed.join(joined, "first_component", "left").select(
+        "high", "low", "n_shingles", F.coalesce("component", "first_component").alias("component_id"))
     return (sketched.join(component, ["n_shingles", "high", "low"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
