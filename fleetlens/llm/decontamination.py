@@ -5,13 +5,14 @@ TF-IDF vectors over the benchmark's pairs of neighbouring words, with frequencie
 over the whole corpus.  Pairs tell apart even items of common words alone.  A randomised
 singular value decomposition, its matrix products summed over Spark tasks, gives a space
 in which pairs used together lie together.  Passages near an item
-there are candidates.  A candidate counts if enough of the item's words appear in it in
+there are candidates, and so are passages that hold most of an item beside others that
+outweigh it.  A candidate counts if enough of the item's words appear in it in
 the same order, and enough of the item's end, where its answer stands.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,7 @@ from fleetlens.llm.rows import boxed, unboxed
 PASSAGE_WORDS, STRIDE = 48, 16
 RANK = 128
 COSINE = 0.4
+HELD = 0.6  # share of an item's weight that makes a passage a candidate whatever else it holds
 IN_ORDER = 0.6  # share of an item's words that a passage holds in order
 ANSWER_SHARE = 0.4  # the same for its answer, the last quarter of it
 MASS = 0.3  # passages with a smaller share of the lightest item's weight can't be near any item
@@ -86,7 +88,7 @@ def _read_benchmark(rows: pa.Table) -> Benchmark:
 
 
 def _weigh(docs: DataFrame, benchmark: Benchmark) -> np.ndarray:
-    """Inverse document frequency of each term over all documents."""
+    """Inverse document frequency of each term over all documents, plus 1: a term that all hold still counts."""
     shared = docs.sparkSession.sparkContext.broadcast(benchmark)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +108,7 @@ def _weigh(docs: DataFrame, benchmark: Benchmark) -> np.ndarray:
     rows = docs.select("text").mapInArrow(count, "term bigint, held bigint").groupBy("term").agg(F.sum("held")).toArrow()
     held = np.zeros(len(benchmark.terms) + 1)
     held[rows[0].to_numpy()] = rows[1].to_numpy()
-    return np.log((held[-1] + 1) / (held[:-1] + 1))
+    return 1 + np.log((held[-1] + 1) / (held[:-1] + 1))
 
 
 def _passages(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
@@ -212,26 +214,58 @@ def common_subsequence(left: list[int], right: list[int]) -> int:
     return len(left) - free.bit_count()
 
 
+def item_holders(benchmark: Benchmark) -> Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """A search that takes rows and terms of passages and gives rows and the items they hold most of.
+
+    Items are filed under their heaviest pair, so only passages with that pair are compared.
+    """
+    owner, own, value = benchmark.vectors(benchmark.words, unit=False)
+    first = np.searchsorted(owner, np.arange(len(benchmark.words) + 1))
+    total = np.bincount(owner, value ** 2, minlength=len(benchmark.words))
+    filed = np.flatnonzero(np.diff(first))
+    heaviest = own[np.lexsort((-benchmark.weights[own], owner))[first[filed]]]
+    order = np.argsort(heaviest, kind="stable")
+    filed, heaviest = filed[order], heaviest[order]
+    spread = lambda start, size: np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+    def search(row: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        low = np.searchsorted(heaviest, term)
+        many = np.searchsorted(heaviest, term, "right") - low
+        text, item = np.repeat(row, many), filed[spread(low, many)]
+        size = first[item + 1] - first[item]
+        entry = spread(first[item], size)
+        shared = np.isin(np.repeat(text, size) * len(benchmark.terms) + own[entry], row * len(benchmark.terms) + term)
+        held = np.bincount(np.repeat(np.arange(len(item)), size), shared * value[entry] ** 2, minlength=len(item))
+        enough = held >= HELD * total[item]
+        return text[enough], item[enough]
+
+    return search
+
+
 def _matches(passages: DataFrame, benchmark: Benchmark, space: np.ndarray) -> DataFrame:
     shared = passages.sparkSession.sparkContext.broadcast((benchmark, space))
 
-    def embed(items: Benchmark, space: np.ndarray, passages: list[np.ndarray]) -> np.ndarray:
-        row, term, value = items.vectors(passages)
-        out = np.zeros((len(passages), space.shape[1]))
+    def embed(vectors: tuple[np.ndarray, np.ndarray, np.ndarray], rows: int, space: np.ndarray) -> np.ndarray:
+        row, term, value = vectors
+        out = np.zeros((rows, space.shape[1]))
         np.add.at(out, row, value[:, None] * space[term])
         return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, space = shared.value
-        targets = embed(items, space, items.words)
+        targets = embed(items.vectors(items.words), len(items.words), space)
+        holders = item_holders(items)
         lists = [w.tolist() for w in items.words]
         for batch in batches:
             for i in range(0, len(batch), 1000):
                 part = batch.slice(i, 1000)
                 inner, wide = _batch_passages(part)
-                near = embed(items, space, inner) @ targets.T
+                vectors = items.vectors(inner)
+                near = embed(vectors, len(inner), space) @ targets.T
+                candidate = near >= COSINE
+                candidate[holders(*vectors[:2])] = True
                 found = []
-                for row, item in zip(*np.nonzero(near >= COSINE)):
+                for row, item in zip(*np.nonzero(candidate)):
                     words, text = lists[item], wide[row].tolist()
                     answer = words[-max(1, len(words) // 4):]
                     share = common_subsequence(words, text) / len(words)

@@ -234,6 +234,20 @@ def test_leaks_are_found_and_clean_documents_are_not(spark, docs, texts):
     assert kept.columns == docs.columns and kept.count() == len(texts)
 
 
+def test_items_that_every_document_holds_are_found(spark):
+    rng = random.Random(21)  # invented words
+    prose = lambda n: " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(n))
+    common, rare = prose(10), [prose(18) for _ in range(12)]
+    benchmark = spark.createDataFrame([(0, common), *enumerate(rare, 1)], "item_id bigint, text string")
+    table = lambda *texts: spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    pairs = lambda docs: {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, benchmark).collect()}
+    assert pairs(table(common)) == {(0, 0)}
+    # Between rare items the common one is a small part of every passage.
+    beside = f"{rare[0]} {rare[1]} {common} {rare[2]} {rare[3]}"
+    assert pairs(table(beside, *[f"{prose(60)} {common}" for _ in range(30)])) == {
+        *((i, 0) for i in range(31)), *((0, i) for i in range(1, 5))}
+
+
 def test_common_subsequence():
     assert decontamination.common_subsequence([1, 2, 3, 4, 2], [2, 9, 3, 2, 4]) == 3
     assert decontamination.common_subsequence([], [1]) == 0
