@@ -4,10 +4,11 @@ Documents are cut into overlapping passages, and passages and benchmark items be
 TF-IDF vectors over the benchmark's pairs of neighbouring words, with frequencies counted
 over the whole corpus.  Pairs tell apart even items of common words alone.  A randomised
 singular value decomposition, its matrix products summed over Spark tasks, gives a space
-in which pairs used together lie together.  Passages near an item
-there are candidates, and so are passages that hold most of an item beside others that
-outweigh it.  A candidate counts if enough of the item's words appear in it in
-the same order, and enough of the item's end, where its answer stands.
+in which pairs used together lie together.  Passages near an item there are candidates,
+and so are passages that hold most of an item beside others that outweigh it.  An item
+longer than a passage is cut into passages too, and each piece is searched for.  A
+candidate counts if enough of the whole item's words appear in and around it in the same
+order, and enough of the item's end, where its answer stands.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +29,12 @@ from fleetlens.llm.rows import boxed, unboxed
 PASSAGE_WORDS, STRIDE = 48, 16
 RANK = 128
 COSINE = 0.4
-HELD = 0.6  # share of an item's weight that makes a passage a candidate whatever else it holds
-IN_ORDER = 0.6  # share of an item's words that a passage holds in order
+HELD = 0.6  # share of a piece's weight that makes a passage a candidate whatever else it holds
+IN_ORDER = 0.6  # share of an item's words that a passage and the text around it hold in order
 ANSWER_SHARE = 0.4  # the same for its answer, the last quarter of it
-MASS = 0.3  # passages with a smaller share of the lightest item's weight can't be near any item
+MASS = 0.3  # passages with a smaller share of the lightest piece's weight can't be near any item
 TABLE_BITS = 22
-ITEMS_AT_ONCE = 10_000
+PIECES_AT_ONCE = 10_000
 
 
 def plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,12 +53,22 @@ def word_pairs(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
+def passage_starts(size: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray]:
+    """Number of the text and first word of each passage of texts of ``size`` words; the last one ends its text."""
+    rest = np.maximum(size - PASSAGE_WORDS, 0)
+    many = np.where(size > 0, 1 + -(-rest // stride), 0)
+    text = np.repeat(np.arange(len(size)), many)
+    return text, np.minimum((np.arange(len(text)) - np.repeat(np.cumsum(many) - many, many)) * stride, rest[text])
+
+
 @dataclass
 class Benchmark:
-    """Items as words, and the weight of every pair of neighbouring words in them."""
+    """Items as words and as pieces no longer than a passage, and the weight of every pair of neighbouring words in them."""
 
     ids: np.ndarray
     words: list[np.ndarray]
+    pieces: list[np.ndarray]
+    item: np.ndarray  # number of each piece's item
     terms: np.ndarray  # distinct pairs of all items, ascending
     table: np.ndarray  # leading bits of a pair's hash to its term + 1
     weights: np.ndarray
@@ -84,7 +96,9 @@ def _read_benchmark(rows: pa.Table) -> Benchmark:
     terms = np.setdiff1d(word_pairs(hashes, first), np.zeros(1, np.uint64))
     table = np.zeros(1 << TABLE_BITS, np.int32)
     table[terms >> np.uint64(64 - TABLE_BITS)] = np.arange(len(terms)) + 1  # of two terms in one place the last counts
-    return Benchmark(rows["item_id"].to_numpy(), words, terms, table, np.zeros(len(terms)))
+    item, start = passage_starts(np.diff(first), PASSAGE_WORDS)
+    pieces = [words[i][a:a + PASSAGE_WORDS] for i, a in zip(item, start)]
+    return Benchmark(rows["item_id"].to_numpy(), words, pieces, item, terms, table, np.zeros(len(terms)))
 
 
 def _weigh(docs: DataFrame, benchmark: Benchmark) -> np.ndarray:
@@ -112,9 +126,13 @@ def _weigh(docs: DataFrame, benchmark: Benchmark) -> np.ndarray:
 
 
 def _passages(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
-    """Passages that hold enough of the benchmark's weight: doc_id, start, words, and words around them."""
+    """Stretches of text around passages that hold enough of the benchmark's weight.
+
+    Columns: doc_id, start (the stretch's first word), passages (first words, counted from there) and words.
+    Passages whose surroundings meet share a stretch, so no word is written twice.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(benchmark)
-    row, _, value = benchmark.vectors(benchmark.words, unit=False)
+    row, _, value = benchmark.vectors(benchmark.pieces, unit=False)
     lightest = np.bincount(row, value ** 2)[np.unique(row)].min()
     around = max(map(len, benchmark.words))
 
@@ -125,32 +143,38 @@ def _passages(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
                 words, first = plain_words(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
                 term = shared.value.term_of(word_pairs(words, first))
                 mass = np.append(0, np.cumsum(np.where(term >= 0, shared.value.weights[term] ** 2, 0)))
-                size = np.diff(first)
-                many = np.where(size > 0, 1 + -(-np.maximum(size - PASSAGE_WORDS, 0) // STRIDE), 0)
-                text = np.repeat(np.arange(j - i), many)
-                start = (np.arange(len(text)) - np.repeat(np.cumsum(many) - many, many)) * STRIDE
-                start = first[text] + np.minimum(start, np.maximum(size[text] - PASSAGE_WORDS, 0))
+                text, start = passage_starts(np.diff(first), STRIDE)
+                start += first[text]
                 end = np.minimum(start + PASSAGE_WORDS, first[text + 1])
                 heavy = mass[end] - mass[start] >= MASS * lightest
                 text, start, end = text[heavy], start[heavy], end[heavy]
                 low, high = np.maximum(start - around, first[text]), np.minimum(end + around, first[text + 1])
+                new = np.ones(len(text), bool)
+                new[1:] = (text[1:] != text[:-1]) | (low[1:] > high[:-1])
+                head = np.flatnonzero(new)
+                bounds = np.append(head, len(text))
+                low, high, text = low[head], high[bounds[1:] - 1], text[head]
+                inner = start - np.repeat(low, np.diff(bounds))
                 lists = [words[a:b].view(np.int64) for a, b in zip(low, high)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(text + i)), pa.array(start - first[text]), pa.array(start - low),
-                     pa.array(end - low), pa.array(lists, pa.list_(pa.int64()))],
-                    ["doc_id", "start", "first", "last", "words"])
+                    [batch.column(0).take(pa.array(text + i)), pa.array(low - first[text]),
+                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(inner, pa.int64())),
+                     pa.array(lists, pa.list_(pa.int64()))], ["doc_id", "start", "passages", "words"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        cut, "doc_id bigint, start bigint, first bigint, last bigint, words array<bigint>")
+        cut, "doc_id bigint, start bigint, passages array<bigint>, words array<bigint>")
 
 
-def _batch_passages(batch: pa.RecordBatch) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Each row's passage, and the same with the words around it."""
-    words = batch.column(4).values.to_numpy().view(np.uint64)
-    bounds = batch.column(4).offsets.to_numpy()
-    wide = [words[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-    first, last = (batch.column(k).to_numpy() for k in (2, 3))
-    return [w[a:b] for w, a, b in zip(wide, first, last)], wide
+def _batch_passages(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray], list[np.ndarray]]]:
+    """Up to 1000 passages at a time: row, first word in its stretch, words, and the words of the stretch."""
+    starts, lists = batch.column(2), batch.column(3)
+    words, bounds = lists.values.to_numpy().view(np.uint64), lists.offsets.to_numpy()
+    row = np.repeat(np.arange(len(batch)), np.diff(starts.offsets.to_numpy()))
+    inner = starts.flatten().to_numpy()
+    for i in range(0, len(row), 1000):
+        part, start = row[i:i + 1000], inner[i:i + 1000]
+        wide = [words[a:b] for a, b in zip(bounds[part], bounds[part + 1])]
+        yield part, start, [w[a:a + PASSAGE_WORDS] for w, a in zip(wide, start)], wide
 
 
 def _times_gram(passages: DataFrame, benchmark: Benchmark, right: np.ndarray) -> np.ndarray:
@@ -170,8 +194,8 @@ def _times_gram(passages: DataFrame, benchmark: Benchmark, right: np.ndarray) ->
         items, right = shared.value
         total = np.zeros_like(right)
         for batch in batches:
-            for i in range(0, len(batch), 1000):
-                total += product(items.vectors(_batch_passages(batch.slice(i, 1000))[0]), right)
+            for _, _, inner, _ in _batch_passages(batch):
+                total += product(items.vectors(inner), right)
         some = np.flatnonzero(total.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array([r.tobytes() for r in total[some]], pa.binary())],
                                          ["term", "row"])
@@ -185,7 +209,7 @@ def _times_gram(passages: DataFrame, benchmark: Benchmark, right: np.ndarray) ->
 
     rows = (passages.mapInArrow(partial, "term bigint, row binary").groupBy(F.col("term") % 64)
             .applyInArrow(add, "term bigint, row binary").toArrow())
-    out = product(benchmark.vectors(benchmark.words), right)
+    out = product(benchmark.vectors(benchmark.pieces), right)
     if len(rows):
         out[rows["term"].to_numpy()] += np.frombuffer(b"".join(rows["row"].to_pylist())).reshape(len(rows), -1)
     return out
@@ -214,14 +238,14 @@ def common_subsequence(left: list[int], right: list[int]) -> int:
     return len(left) - free.bit_count()
 
 
-def item_holders(benchmark: Benchmark) -> Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
-    """A search that takes rows and terms of passages and gives rows and the items they hold most of.
+def piece_holders(benchmark: Benchmark) -> Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """A search that takes rows and terms of passages and gives rows and the pieces of items they hold most of.
 
-    Items are filed under their heaviest pair, so only passages with that pair are compared.
+    Pieces are filed under their heaviest pair, so only passages with that pair are compared.
     """
-    owner, own, value = benchmark.vectors(benchmark.words, unit=False)
-    first = np.searchsorted(owner, np.arange(len(benchmark.words) + 1))
-    total = np.bincount(owner, value ** 2, minlength=len(benchmark.words))
+    owner, own, value = benchmark.vectors(benchmark.pieces, unit=False)
+    first = np.searchsorted(owner, np.arange(len(benchmark.pieces) + 1))
+    total = np.bincount(owner, value ** 2, minlength=len(benchmark.pieces))
     filed = np.flatnonzero(np.diff(first))
     heaviest = own[np.lexsort((-benchmark.weights[own], owner))[first[filed]]]
     order = np.argsort(heaviest, kind="stable")
@@ -231,13 +255,13 @@ def item_holders(benchmark: Benchmark) -> Callable[[np.ndarray, np.ndarray], tup
     def search(row: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         low = np.searchsorted(heaviest, term)
         many = np.searchsorted(heaviest, term, "right") - low
-        text, item = np.repeat(row, many), filed[spread(low, many)]
-        size = first[item + 1] - first[item]
-        entry = spread(first[item], size)
+        text, piece = np.repeat(row, many), filed[spread(low, many)]
+        size = first[piece + 1] - first[piece]
+        entry = spread(first[piece], size)
         shared = np.isin(np.repeat(text, size) * len(benchmark.terms) + own[entry], row * len(benchmark.terms) + term)
-        held = np.bincount(np.repeat(np.arange(len(item)), size), shared * value[entry] ** 2, minlength=len(item))
-        enough = held >= HELD * total[item]
-        return text[enough], item[enough]
+        held = np.bincount(np.repeat(np.arange(len(piece)), size), shared * value[entry] ** 2, minlength=len(piece))
+        enough = held >= HELD * total[piece]
+        return text[enough], piece[enough]
 
     return search
 
@@ -253,28 +277,32 @@ def _matches(passages: DataFrame, benchmark: Benchmark, space: np.ndarray) -> Da
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, space = shared.value
-        targets = embed(items.vectors(items.words), len(items.words), space)
-        holders = item_holders(items)
+        targets = embed(items.vectors(items.pieces), len(items.pieces), space)
+        holders = piece_holders(items)
         lists = [w.tolist() for w in items.words]
         for batch in batches:
-            for i in range(0, len(batch), 1000):
-                part = batch.slice(i, 1000)
-                inner, wide = _batch_passages(part)
+            for rows, starts, inner, wide in _batch_passages(batch):
                 vectors = items.vectors(inner)
                 near = embed(vectors, len(inner), space) @ targets.T
                 candidate = near >= COSINE
                 candidate[holders(*vectors[:2])] = True
+                best: dict[tuple[int, int], float] = {}
+                for at, piece in zip(*np.nonzero(candidate)):
+                    key = at, items.item[piece]
+                    best[key] = max(best.get(key, -1.0), near[at, piece])
                 found = []
-                for row, item in zip(*np.nonzero(candidate)):
-                    words, text = lists[item], wide[row].tolist()
+                for (at, item), cosine in best.items():
+                    words, start = lists[item], starts[at]
+                    text = wide[at][max(start - len(words), 0):start + PASSAGE_WORDS + len(words)].tolist()
                     answer = words[-max(1, len(words) // 4):]
                     share = common_subsequence(words, text) / len(words)
                     if share >= IN_ORDER and common_subsequence(answer, text) >= ANSWER_SHARE * len(answer):
-                        found.append((row, items.ids[item], near[row, item], share))
-                row, item, cosine, share = zip(*found) if found else ((), (), (), ())
+                        found.append((rows[at], items.ids[item], start, cosine, share))
+                row, item, start, cosine, share = zip(*found) if found else ((), (), (), (), ())
+                row = pa.array(row, pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(row, pa.int64())), pa.array(item, pa.int64()),
-                     part.column(1).take(pa.array(row, pa.int64())), pa.array(cosine, pa.float64()),
+                    [batch.column(0).take(row), pa.array(item, pa.int64()),
+                     pc.add(batch.column(1).take(row), pa.array(start, pa.int64())), pa.array(cosine, pa.float64()),
                      pa.array(share, pa.float64())], ["doc_id", "item_id", "start", "cosine", "in_order"])
 
     return passages.mapInArrow(search, "doc_id bigint, item_id bigint, start bigint, cosine double, in_order double")
@@ -283,15 +311,17 @@ def _matches(passages: DataFrame, benchmark: Benchmark, space: np.ndarray) -> Da
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Each benchmark item found in each document: doc_id, item_id, start, cosine, in_order.
 
-    ``start`` is the first word of the best passage, ``cosine`` its likeness to the item and
-    ``in_order`` the share of the item's words it holds in order.  Documents without a match
+    ``start`` is the first word of the best passage, ``cosine`` its likeness to the item, or
+    to the nearest piece of a long one, and ``in_order`` the share of the item's words found
+    in order there, in a stretch of text as long as the item on either side.  Documents without a match
     have no row.  Null and empty texts hold nothing and are held by nothing, nor are items of a single word.  Other columns
-    are ignored.  Items are taken in blocks of ITEMS_AT_ONCE, each against all documents.
+    are ignored.  Items are taken in blocks of about PIECES_AT_ONCE pieces, each against all documents.
     """
     docs = docs.select("doc_id", "text")
     items = (benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text")
              .where(F.col("item_id").isNotNull() & (F.trim("text") != "")))
-    blocks = -(-items.count() // ITEMS_AT_ONCE)
+    pieces = F.ceil(F.size(F.split(F.trim("text"), r"\s+")) / PASSAGE_WORDS)
+    blocks = -(-(items.agg(F.sum(pieces)).first()[0] or 0) // PIECES_AT_ONCE)
     found = docs.sparkSession.createDataFrame(
         [], "doc_id bigint, item_id bigint, start bigint, cosine double, in_order double")
     for block in range(blocks):

@@ -248,6 +248,19 @@ def test_items_that_every_document_holds_are_found(spark):
         *((i, 0) for i in range(31)), *((0, i) for i in range(1, 5))}
 
 
+def test_long_items_are_found(spark):
+    rng = random.Random(22)  # invented words
+    prose = lambda n: " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(n))
+    items = [prose(n) for n in (500, 900, 350, 1300)]
+    reworded = [w if k % 8 else "other" for k, w in enumerate(items[1].split())]
+    texts = [f"{prose(77)} {items[0]} {prose(300)}", " ".join(reworded), prose(1000),
+             f"{prose(20)} {' '.join(items[2].split()[:150])} {prose(400)}", f"{items[3]} {prose(5)} {items[0]}"]
+    found = decontamination.benchmark_leaks(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"),
+        spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 0), (1, 1), (4, 3), (4, 0)}
+
+
 def test_common_subsequence():
     assert decontamination.common_subsequence([1, 2, 3, 4, 2], [2, 9, 3, 2, 4]) == 3
     assert decontamination.common_subsequence([], [1]) == 0
