@@ -21,7 +21,8 @@ PARTS = r"\n|(?<=[.,;:!?|])\s+"  # ends of lines and clauses; no part spans two
 
 def fingerprint(text: Column) -> Column:
     """Fingerprint of a text as an array of WIDTH numbers; a null or empty text has zeros."""
-    parts = F.filter(F.split(text, PARTS), lambda p: p != "")
+    # A line's own hash keeps its clauses together: values swapped between lines change the sum.
+    parts = F.filter(F.concat(F.split(text, "\n"), F.split(text, PARTS)), lambda p: p != "")
     hashes = F.transform(parts, lambda p: F.xxhash64(p))
     zero = F.array_repeat(F.lit(0).cast("bigint"), WIDTH)
     total = F.aggregate(hashes, zero, lambda sums, h: F.transform(

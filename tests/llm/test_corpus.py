@@ -219,6 +219,14 @@ def test_fingerprints_add_up_and_ignore_order(spark):
     assert a == b and a != c and [x + y for x, y in zip(c, d)] == a and set(e) == {0}
 
 
+def test_fingerprints_tell_swapped_values_apart(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([("Height: 3\nWidth: 5", "Height: 5\nWidth: 3")], "a string, b string")
+    a, b = df.select(*[fingerprints.fingerprint(F.col(x)).alias(x) for x in "ab"]).first()
+    assert a != b
+
+
 def test_leaks_are_found_and_clean_documents_are_not(spark, docs, texts):
     rng = random.Random(8)
     words = " ".join(t for t in texts.values() if t).split()
