@@ -64,8 +64,6 @@ class WordEncoder:
         return np.concatenate(ids), np.concatenate(counts)
 
     def _learn(self, keys: np.ndarray, words: list[bytes]) -> None:
-        if len(self.keys) + len(keys) > WORDS_KEPT:
-            self._forget()
         ids, counts = self._encode_words(words)
         at = len(self.ids) + np.cumsum(counts) - counts
         order = np.argsort(merged := np.concatenate((self.keys, keys)), kind="stable")
@@ -101,14 +99,12 @@ class WordEncoder:
             sample = np.empty(len(distinct), np.int64)
             sample[word] = np.arange(len(word))
             sample = sample[ascending]
-            before = len(self.keys)
+            if len(self.keys) + new.sum() > WORDS_KEPT:
+                self._forget()
+                new[:] = True  # all words of these texts are needed at once, however many they are
             chosen = sample[new]
             raw = data.tobytes()
             self._learn(asked[new], [raw[a:b] for a, b in zip(begin[chosen].tolist(), end[chosen].tolist())])
-            if len(self.keys) < before + len(chosen):  # it started afresh and has lost the other words
-                chosen = sample[~new]
-                if len(chosen):
-                    self._learn(asked[~new], [raw[a:b] for a, b in zip(begin[chosen].tolist(), end[chosen].tolist())])
             found = self._find(asked)
         place = np.empty(len(distinct), np.int64)
         place[ascending] = found

@@ -298,6 +298,13 @@ def test_encoder_keeps_unusual_words_apart():
     assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])] == [library_ids(t) for t in texts]
 
 
+def test_encoder_holds_more_words_than_it_keeps(monkeypatch):
+    monkeypatch.setattr(tokens, "WORDS_KEPT", 50)
+    encoder = tokens.WordEncoder(tokens.default_tokenizer())
+    for text in (" ".join(f"a{i}" for i in range(40)), " ".join(f"a{i} b{i}" for i in range(80)), "a1 b2 c3"):
+        assert encoder.encode(pa.array([text]))[0].tolist() == library_ids(text)
+
+
 def test_stages_keep_the_columns_of_documents(spark, docs, texts, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, 0, 0)], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
