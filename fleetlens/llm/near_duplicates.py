@@ -32,7 +32,8 @@ SIMILARITY_PERCENT = 80
 BUCKETS = 64
 BAND = 3  # buckets that must agree; a pair at 80 % is missed once in three million
 MANTISSA = 10  # bits kept after the leading one
-SLACK = 0.2  # four standard errors of a similarity estimated from 64 buckets
+SLACK = 0.27  # an estimate from 64 buckets is this far below 80 % once in three million pairs
+FINE_SLACK = 5  # standard errors allowed to an estimate by fine sketches, as rarely exceeded
 BLOCK = 512  # sketches on either side of a block of comparisons
 FINE_BITS = 11  # a fine sketch has 2 ** FINE_BITS one-byte registers
 BAND_BITS = 5  # low bits of a band's key, which hold its number
@@ -113,13 +114,13 @@ def _finely_alike(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, percen
     """Which rows of ``left`` may be similar enough to ``right``, by fine sketches; ``sizes`` are of both sets together.
 
     The least hashes of the buckets are a sample without replacement of the union of two sets,
-    so the error shrinks as the sample nears the whole.  Four standard errors are allowed.
+    so the error shrinks as the sample nears the whole.  FINE_SLACK standard errors are allowed.
     """
     least = percent / 100
     sample = ((left | right) > 0).sum(axis=1)
     union = np.maximum(sizes / (1 + least), sample)
     error = np.sqrt(least * (1 - least) * (1 / sample - 1 / union)) + 1 / sample
-    return ((left == right) & (right > 0)).sum(axis=1) >= (least - 4 * error) * sample
+    return ((left == right) & (right > 0)).sum(axis=1) >= (least - FINE_SLACK * error) * sample
 
 
 def _registers(sketches: pa.Array) -> np.ndarray:

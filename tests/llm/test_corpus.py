@@ -182,6 +182,15 @@ def test_near_duplicates_that_no_hub_links(spark):
     assert by_id(near_duplicates.near_duplicates(docs), "component_id") == {i: (g,) for i, g in group.items()}
 
 
+def test_sketches_rarely_drop_a_pair_at_the_threshold():
+    drawn = np.random.default_rng(4).random((2_000_000, near_duplicates.BUCKETS), np.float32) < 0.8
+    equal = np.bincount(drawn.sum(axis=1), minlength=near_duplicates.BUCKETS + 1)  # pairs by number of equal buckets
+    left = np.ones((len(equal), near_duplicates.BUCKETS), np.uint16)
+    right = np.where(np.arange(near_duplicates.BUCKETS) < np.arange(len(equal))[:, None], left, 2)
+    size = np.full(len(equal), 1000.0)
+    assert equal[~near_duplicates._alike(left, right, size, size, 80)].sum() <= 5
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91)], "a bigint, b bigint")
     found = {r.id: r.component for r in components.connected_components(links).collect()}
