@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm import hashing
 from fleetlens.llm.ordering import stage
-from fleetlens.llm.rows import boxed, unboxed
+from fleetlens.llm.rows import numbered, unboxed
 
 PASSAGE_WORDS, STRIDE = 48, 16
 RANK = 128
@@ -339,8 +339,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item, with all their columns."""
-    leaks = benchmark_leaks(docs, benchmark).select(F.col("doc_id").alias("leak_id")).distinct()
-    return unboxed(boxed(docs).join(leaks, F.col("doc.doc_id") == F.col("leak_id"), "left_anti"), docs.columns)
+    rows = numbered(docs)
+    leaks = benchmark_leaks(rows.select(F.col("row").alias("doc_id"), "doc.text"), benchmark)
+    return unboxed(rows.join(leaks.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti"), docs.columns)
 
 
 def leaking_documents(spark: SparkSession, data_dir: str) -> DataFrame:

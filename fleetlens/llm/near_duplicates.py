@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm import hashing
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.ordering import stage
-from fleetlens.llm.rows import boxed, unboxed
+from fleetlens.llm.rows import numbered, unboxed
 from fleetlens.llm.shingles import rows_of, shingle_keys
 
 SHINGLE_WORDS = 5
@@ -64,7 +64,7 @@ def chance(n: np.ndarray, m: np.ndarray) -> np.ndarray:
 
 
 def _sketch(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, two sums that tell shingle sets apart, and the sketch."""
+    """row, n_shingles, two sums that tell shingle sets apart, and the sketch."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = hashing.buffers(batch.column(1))
@@ -79,10 +79,10 @@ def _sketch(docs: DataFrame, words: int) -> DataFrame:
                     sums.append(pa.array((total[ends[1:]] - total[ends[:-1]]).view(np.int64)))
                 registers = pa.array([r.tobytes() for r in sketches(keys, j - i)], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0)[i:j], pa.array(np.diff(ends)), *sums, registers],
-                                                 ["doc_id", "n_shingles", "high", "low", "sketch"])
+                                                 ["row", "n_shingles", "high", "low", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        sketch, "doc_id bigint, n_shingles bigint, high bigint, low bigint, sketch binary")
+    return docs.select("row", "text").mapInArrow(
+        sketch, "row bigint, n_shingles bigint, high bigint, low bigint, sketch binary")
 
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +176,7 @@ def _fine(docs: DataFrame, words: int) -> DataFrame:
                 registers = pa.array([r.tobytes() for r in fine_sketches(keys, j - i)], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0)[i:j], registers], ["id", "fine"])
 
-    return docs.select("doc_id", "text").mapInArrow(sketch, "id bigint, fine binary")
+    return docs.select("row", "text").mapInArrow(sketch, "id bigint, fine binary")
 
 
 def _other_candidates(docs: DataFrame, sets: DataFrame, members: DataFrame, found: DataFrame, words: int,
@@ -194,8 +194,8 @@ def _other_candidates(docs: DataFrame, sets: DataFrame, members: DataFrame, foun
               .select("band", F.col("main.component").alias("main"), F.ceil(F.col("size") / BLOCK).alias("blocks"),
                       F.ceil((F.col("size") - F.col("main.part")) / BLOCK).alias("rest_blocks")))
     open_groups = stage(placed.join(groups, "band"), "open-bands")
-    wanted = open_groups.select(F.col("id").alias("doc_id")).distinct()
-    sketched = stage(_fine(docs.join(wanted, "doc_id", "left_semi"), words).join(
+    wanted = open_groups.select(F.col("id").alias("row")).distinct()
+    sketched = stage(_fine(docs.join(wanted, "row", "left_semi"), words).join(
         sets.select("id", "sketch", "n_shingles"), "id"), "fine-sketches")
     rows = open_groups.join(sketched, "id")
     block = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).alias("block")
@@ -244,23 +244,16 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> D
                 keep = 100 * both >= percent * (size(a) + size(b) - both)
                 yield batch.select(["a", "b"])[i:j].filter(pa.array(keep & (both > 0)))
 
-    text = lambda name: docs.select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
+    text = lambda name: docs.select(F.col("row").alias(name), F.col("text").alias(f"{name}_text"))
     return (pairs.join(text("a"), "a").join(text("b"), "b").select("a", "b", "a_text", "b_text")
             .mapInArrow(compare, "a bigint, b bigint"))
 
 
-def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """doc_id, n_shingles and component_id of every document.
-
-    Documents are linked if their sets of ``words``-word shingles (A-Z as a-z) have a
-    Jaccard similarity of ``percent`` or more; component_id is the smallest doc_id that
-    links lead to, or the document's own.  A text with fewer words has all of them as
-    one shingle.  Texts without words, null ones included, are linked with nothing.
-    """
-    docs = docs.select("doc_id", "text")
+def _grouped_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """row, n_shingles and the first row of its group, for ``docs`` of row and text."""
     sketched = stage(_sketch(docs, words), "sketches")
     sets = stage(sketched.where("n_shingles > 0").groupBy("n_shingles", "high", "low")
-                 .agg(F.min("doc_id").alias("id"), F.first("sketch").alias("sketch")), "shingle-sets")
+                 .agg(F.min("row").alias("id"), F.first("sketch").alias("sketch")), "shingle-sets")
     members = _band_members(sets)
     links = stage(_confirmed(docs, _hub_candidates(sets, members, percent), words, percent), "near-links")
     found = connected_components(links)
@@ -274,18 +267,35 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
         F.col("a_component").alias("a"), F.col("b_component").alias("b"))
     joined = connected_components(between).select(F.col("id").alias("first_component"), "component")
     component = placed.join(joined, "first_component", "left").select(
-        "high", "low", "n_shingles", F.coalesce("component", "first_component").alias("component_id"))
+        "high", "low", "n_shingles", F.coalesce("component", "first_component").alias("first_row"))
     return (sketched.join(component, ["n_shingles", "high", "low"], "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("row", "n_shingles", F.coalesce("first_row", "row").alias("first_row")))
+
+
+def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """doc_id, n_shingles, component_id and kept of every document.
+
+    Documents are linked if their sets of ``words``-word shingles (A-Z as a-z) have a
+    Jaccard similarity of ``percent`` or more; component_id is the smallest doc_id that
+    links lead to, or the document's own.  A text with fewer words has all of them as
+    one shingle.  Texts without words, null ones included, are linked with nothing.
+    ``kept`` marks one row of each group, also where rows share a doc_id or have none.
+    """
+    rows = numbered(docs.select("doc_id", "text"))
+    groups = _grouped_rows(rows.select("row", "doc.text"), words, percent)
+    own = rows.select("row", "doc.doc_id")
+    first = rows.select(F.col("row").alias("first_row"), F.col("doc.doc_id").alias("component_id"))
+    return groups.join(own, "row").join(first, "first_row").select(
+        "doc_id", "n_shingles", "component_id", (F.col("row") == F.col("first_row")).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """One document of each group of near-duplicates, that with the smallest doc_id, with all its columns."""
-    kept = near_duplicates(docs, words, percent).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id"))
-    return unboxed(boxed(docs).join(kept, F.col("doc.doc_id") == F.col("kept_id"), "left_semi"), docs.columns)
+    rows = numbered(docs)
+    kept = _grouped_rows(rows.select("row", "doc.text"), words, percent).where("row = first_row").select("row")
+    return unboxed(rows.join(kept, "row", "left_semi"), docs.columns)
 
 
 def grouped_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents table by similarity of 4-word shingles, and mark the one to keep of each group."""
-    found = near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"), words=4)
-    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"), words=4)

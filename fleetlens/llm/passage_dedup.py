@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm import hashing, repeats
+from fleetlens.llm.rows import numbered
 
 PASSAGE_WORDS = 50
 
@@ -80,11 +81,12 @@ def drop_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS)
     """Cut every word that lies in a passage which also starts in a document with a smaller doc_id.
 
     A passage is ``passage_words`` consecutive words of one document, compared word by word;
-    words are what blanks separate.  Passages are judged on the input.  Returns doc_id, kept
+    words are what blanks separate.  Passages are judged on the input.  Of rows with one doc_id,
+    one counts as earlier; rows without a doc_id come last.  Returns doc_id, kept
     (remaining words joined by one space), n_words and n_removed.  A null text has no words.
     Other columns are ignored.
     """
-    docs = docs.select("doc_id", "text")
+    docs = numbered(docs.select("doc_id", "text")).select("row", "doc.doc_id", "doc.text")
     spans = repeats.repeated_spans(docs, word_search(passage_words))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +103,7 @@ def drop_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS)
                 kept.append(b" ".join(words))
                 removed.append(total[-1] - len(words))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(kept, pa.binary()).cast(pa.string()), pa.array(total, pa.int64()),
+                [batch.column(3), pa.array(kept, pa.binary()).cast(pa.string()), pa.array(total, pa.int64()),
                  pa.array(removed, pa.int64())], ["doc_id", "kept", "n_words", "n_removed"])
 
     return repeats.with_spans(docs, spans).mapInArrow(

@@ -111,11 +111,17 @@ def _by_doc(batch: pa.RecordBatch) -> pa.RecordBatch:
     return batch if (ids[1:] >= ids[:-1]).all() else batch.take(pa.array(np.argsort(ids, kind="stable")))
 
 
+def carried(docs: DataFrame) -> list[str]:
+    """Columns of ``docs`` that only accompany its texts."""
+    return [c for c in docs.columns if c not in ("row", "text")]
+
+
 def repeated_spans(docs: DataFrame, search: Search) -> DataFrame:
-    """For each document with repeated windows: doc_id and ``spans``, runs of such windows.
+    """For each document with repeated windows: its row and ``spans``, runs of such windows.
 
-    ``docs`` has doc_id and text.  A window is repeated if an equal one starts earlier:
-    in a document with a smaller doc_id or, with ``within_document``, before it in its own.
+    ``docs`` has row (a number of its own for each document), text, and columns to carry along.
+    A window is repeated if an equal one starts earlier: in a document with a smaller row or,
+    with ``within_document``, before it in its own.
     """
     width, within = search.width, search.within_document
     number = lambda x: pa.array(x.view(np.int64) if x.dtype == np.uint64 else x.astype(np.int64))
@@ -134,18 +140,18 @@ def repeated_spans(docs: DataFrame, search: Search) -> DataFrame:
             spread = hashing.mix(content + np.arange(len(doc), dtype=np.uint64))  # settled rows need no common task
             yield pa.RecordBatch.from_arrays(
                 [number(np.where(known, spread, anchor)), number(content), number(doc), number(start), number(count),
-                 pa.array(known)], ["anchor", "content", "doc_id", "start", "count", "repeated"])
+                 pa.array(known)], ["anchor", "content", "row", "start", "count", "repeated"])
 
-    rows = docs.mapInArrow(runs, "anchor bigint, content bigint, doc_id bigint, start bigint, count bigint, "
-                                 "repeated boolean")
-    under_anchor = (Window.partitionBy("anchor").orderBy("content", "doc_id", "start")
+    rows = docs.select("row", "text").mapInArrow(
+        runs, "anchor bigint, content bigint, row bigint, start bigint, count bigint, repeated boolean")
+    under_anchor = (Window.partitionBy("anchor").orderBy("content", "row", "start")
                     .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    alike = Window.partitionBy("anchor", "content").orderBy("doc_id", "start")
-    again = F.row_number().over(alike) > 1 if within else F.col("doc_id") > F.first("doc_id").over(alike)
+    alike = Window.partitionBy("anchor", "content").orderBy("row", "start")
+    again = F.row_number().over(alike) > 1 if within else F.col("row") > F.first("row").over(alike)
     judged = stage(
         rows.withColumn("mixed", F.first("content").over(under_anchor) != F.last("content").over(under_anchor))
         .withColumn("repeated", F.col("repeated") | again)
-        .where("repeated or mixed").select("doc_id", "start", "count", "repeated"), "window-runs")
+        .where("repeated or mixed").select("row", "start", "count", "repeated"), "window-runs")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,19 +174,20 @@ def repeated_spans(docs: DataFrame, search: Search) -> DataFrame:
                 spread = hashing.mix(key + np.arange(len(key), dtype=np.uint64))
                 yield pa.RecordBatch.from_arrays(
                     [number(np.where(known, spread, key)), number(doc), number(at), pa.array(known)],
-                    ["window", "doc_id", "start", "repeated"])
+                    ["window", "row", "start", "repeated"])
 
     listed = F.collect_list(F.struct("start", "count"))
-    open_runs = judged.where("not repeated").groupBy(F.col("doc_id").alias("open_id")).agg(listed.alias("runs"))
+    open_runs = judged.where("not repeated").groupBy(F.col("row").alias("open_row")).agg(listed.alias("runs"))
     # An outer join, as in with_spans: both then read the same shuffled copy of the texts.
-    compared = (docs.join(open_runs, F.col("doc_id") == F.col("open_id"), "left").select("doc_id", "text", "runs")
-                .mapInArrow(windows, "window bigint, doc_id bigint, start bigint, repeated boolean"))
-    same = Window.partitionBy("window").orderBy("doc_id", "start")
-    again = F.row_number().over(same) > 1 if within else F.col("doc_id") > F.first("doc_id").over(same)
+    compared = (docs.join(open_runs, F.col("row") == F.col("open_row"), "left")
+                .select("row", "text", "runs", *carried(docs))
+                .mapInArrow(windows, "window bigint, row bigint, start bigint, repeated boolean"))
+    same = Window.partitionBy("window").orderBy("row", "start")
+    again = F.row_number().over(same) > 1 if within else F.col("row") > F.first("row").over(same)
     single = (compared.withColumn("repeated", F.col("repeated") | again).where("repeated")
-              .select("doc_id", "start", F.lit(1).cast("bigint").alias("count")))
-    return (judged.where("repeated").select("doc_id", "start", "count").unionByName(single)
-            .groupBy("doc_id").agg(listed.alias("spans")))
+              .select("row", "start", F.lit(1).cast("bigint").alias("count")))
+    return (judged.where("repeated").select("row", "start", "count").unionByName(single)
+            .groupBy("row").agg(listed.alias("spans")))
 
 
 def covered(units: int, spans: list | None, width: int) -> np.ndarray:
@@ -193,9 +200,9 @@ def covered(units: int, spans: list | None, width: int) -> np.ndarray:
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """doc_id, text and spans of every document; spans is null where nothing repeats."""
-    return (docs.join(spans.withColumnRenamed("doc_id", "span_id"), F.col("doc_id") == F.col("span_id"), "left")
-            .select("doc_id", "text", "spans"))
+    """row, text, spans and the carried columns of every document; spans is null where nothing repeats."""
+    return (docs.join(spans.withColumnRenamed("row", "span_row"), F.col("row") == F.col("span_row"), "left")
+            .select("row", "text", "spans", *carried(docs)))
 
 
 def each_with_spans(batch: pa.RecordBatch) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray] | None]]:

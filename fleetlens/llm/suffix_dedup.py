@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm import hashing, repeats
+from fleetlens.llm.rows import numbered
 
 MATCH_BYTES = 100
 
@@ -38,9 +39,10 @@ def drop_repeated_bytes(docs: DataFrame, match_bytes: int = MATCH_BYTES) -> Data
     Earlier means in a document with a smaller doc_id, or before it in the same document.
     Strings are judged on the input, and matches never span documents.  Returns doc_id,
     kept (the remaining bytes), n_bytes, n_removed and n_spans (maximal removed runs).
+    Of rows with one doc_id, one counts as earlier; rows without a doc_id come last.
     A null text is empty.  Other columns are ignored.
     """
-    docs = docs.select("doc_id", "text")
+    docs = numbered(docs.select("doc_id", "text")).select("row", "doc.doc_id", "doc.text")
     spans = repeats.repeated_spans(docs, byte_search(match_bytes))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,7 +56,7 @@ def drop_repeated_bytes(docs: DataFrame, match_bytes: int = MATCH_BYTES) -> Data
                 removed.append(0 if gone is None else int(gone.sum()))
                 runs.append(0 if gone is None else int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(kept, pa.binary()), pa.array(np.diff(offsets)), pa.array(removed, pa.int64()),
+                [batch.column(3), pa.array(kept, pa.binary()), pa.array(np.diff(offsets)), pa.array(removed, pa.int64()),
                  pa.array(runs, pa.int64())], ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
     return repeats.with_spans(docs, spans).mapInArrow(

@@ -143,6 +143,26 @@ def test_repeated_passages_are_cut(docs, texts, nothing):
     assert passage_dedup.drop_repeated_passages(nothing).count() == 0
 
 
+def test_rows_that_share_a_doc_id_or_have_none(spark):
+    rng = random.Random(31)  # invented words
+    prose = lambda n: " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(n))
+    same, other, unnamed, item = prose(80), prose(80), prose(80), prose(30)
+    rows = [(1, same), (1, same), (1, other), (None, unnamed), (None, unnamed), (None, item), (None, None), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    once = [(1, same), (1, other), (None, unnamed), (None, item)]
+    listed = lambda rows: sorted(map(str, rows))
+    for cut in (suffix_dedup.drop_repeated_bytes(docs), passage_dedup.drop_repeated_passages(docs)):
+        kept = [(r.doc_id, r.kept if isinstance(r.kept, str) else bytes(r.kept).decode()) for r in cut.collect()]
+        assert listed(kept) == listed([*once, (1, ""), (None, ""), (None, ""), (2, "")])
+    left = [*once, (None, None), (2, None)]
+    assert listed(map(tuple, near_duplicates.drop_near_duplicates(docs).collect())) == listed(left)
+    found = near_duplicates.near_duplicates(docs).collect()
+    assert len(found) == len(rows) and sum(r.kept for r in found) == len(left)
+    benchmark = spark.createDataFrame([(0, item)], "item_id bigint, text string")
+    clean = decontamination.drop_leaks(docs, benchmark).collect()
+    assert listed(map(tuple, clean)) == listed(r for r in rows if r[1] != item)
+
+
 def linked_by_all_pairs(texts, words=5):
     def shingles(t):
         w = [x.lower() for x in WORD.findall(t or "")]
