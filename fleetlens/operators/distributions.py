@@ -83,9 +83,10 @@ def frequencies(df: DataFrame, value_col: str, by: list[str] | None = None,
 
 
 def prefix_sum(df: DataFrame, by: list[str] | None, order_col: str, weight_col: str,
-               out_col: str) -> DataFrame:
+               out_col: str, total_col: str | None = None) -> DataFrame:
     """Add ``out_col``: the sum of ``weight_col`` over rows at or before this one in
     ``order_col`` order, within each group.  Equal ``order_col`` values get the same total.
+    ``total_col`` names a further column for the sum over the whole group.
     """
     by = list(by or [])
     ranged = df.repartitionByRange(*by, order_col).withColumn("_r", F.spark_partition_id())
@@ -95,7 +96,8 @@ def prefix_sum(df: DataFrame, by: list[str] | None, order_col: str, weight_col:
     local = work.withColumn("_local", F.sum(weight_col).over(inside))
     totals = work.groupBy(*by, "_r").agg(F.sum(weight_col).alias("_t"))
     before = Window.partitionBy(*by).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*by, "_r", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
+    whole = [F.sum("_t").over(Window.partitionBy(*by)).alias(total_col)] if total_col else []
+    offsets = totals.select(*by, "_r", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"), *whole)
     out = local.join(offsets, [*by, "_r"])
     return out.withColumn(out_col, F.col("_local") + F.col("_off")).drop("_r", "_local", "_off")
 
@@ -103,9 +105,7 @@ def prefix_sum(df: DataFrame, by: list[str] | None, order_col: str, weight_col:
 def with_cumulative(freq: DataFrame, by: list[str] | None = None, value: str = "value") -> DataFrame:
     """Frequency table with ``cum_n`` (values at or below) and ``total`` (values in the group)."""
     by = list(by or [])
-    cum = prefix_sum(freq, by, value, "n", "cum_n")
-    totals = freq.groupBy(*by).agg(F.sum("n").alias("total"))
-    return _attach(cum, totals, by)
+    return prefix_sum(freq, by, value, "n", "cum_n", total_col="total")
 
 
 def ecdf(df: DataFrame, value_col: str, by: list[str] | None = None) -> DataFrame:
@@ -134,6 +134,14 @@ def tail_threshold(cum: DataFrame, p: float, by: list[str] | None = None) -> Dat
     )
 
 
+def medians(freq: DataFrame, by: list[str]) -> DataFrame:
+    """(by..., median): the middle value of each group of a frequency table, or the mean of the middle two."""
+    cum = with_cumulative(freq, by)
+    holds = lambda rank: (F.col("cum_n") >= rank) & (F.col("cum_n") - F.col("n") < rank)
+    middle = cum.where(holds(F.expr("(total + 1) div 2")) | holds(F.expr("total div 2 + 1")))
+    return middle.groupBy(*by).agg(((F.min("value") + F.max("value")) / 2).alias("median"))
+
+
 def grid_index_expr(value: str, lo: str, hi: str, points: str, integral: bool) -> Column:
     """First grid index i with (value - lo) * (points - 1) <= i * (hi - lo); 0 if hi = lo.
 

@@ -9,7 +9,7 @@ from fleetlens.operators import containers as K
 from fleetlens.operators import current_state as S
 from fleetlens.operators import distributions as D
 from fleetlens.operators import utilization as U
-from fleetlens.plans.common import load, staged_cohorts
+from fleetlens.plans.common import load, merge_stored, staged_cohorts
 from fleetlens.plans.fleet import MACHINE_COHORTS_SQL
 from fleetlens.plans.utilization import MACHINE_HOURLY_SQL
 from fleetlens.sources.staging import run_folder, stage_parquet
@@ -198,8 +198,13 @@ def containers_per_app(spark: SparkSession, data_dir: str) -> DataFrame:
 def app_size_cdf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of containers per service on a 50-point grid, with its 99th-percentile size."""
     (cm,) = load(spark, data_dir, "container_meta")
-    sizes = stage_parquet(K.containers_per_app(cm).where(F.col("app_du").isNotNull()),
-                          run_folder(spark, "service_sizes"))
+    return size_distribution(cm)
+
+
+def size_distribution(container_meta: DataFrame) -> DataFrame:
+    """(i, x, cdf, p99): see ``app_size_cdf``."""
+    sizes = stage_parquet(K.containers_per_app(container_meta).where(F.col("app_du").isNotNull()),
+                          run_folder(container_meta.sparkSession, "service_sizes"))
     grid = D.grid_ecdf(sizes, "containers", APP_SIZE_GRID_POINTS)
     tail = D.tail_threshold(D.with_cumulative(D.frequencies(sizes, "containers")),
                             APP_SIZE_TAIL_SHARE)
@@ -219,14 +224,11 @@ def machine_vs_container_cpu_hourly(spark: SparkSession, data_dir: str) -> DataF
     return K.machine_vs_container_cpu_hourly(U.machine_hourly(mu), cu)
 
 
-def container_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current placement, service, status and reservation of each container, as a stored table."""
+def container_current_state(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Current placement, service, status and reservation of each container, merged into the table at ``destination``."""
     (cm,) = load(spark, data_dir, "container_meta")
-    cols = ["container_id", "machine_id", "app_du", "time_stamp", "status", "cpu_request",
-            "cpu_limit", "mem_size"]
-    merged = S.merge_latest(None, cm.select(*cols), ["container_id"], S.CONTAINER_STATE_ORDER, cols,
-                            require=["time_stamp"])
-    return stage_parquet(merged, run_folder(spark, "container_state"))
+    return merge_stored(destination or run_folder(spark, "container_state"), cm, ["container_id"], S.CONTAINER_STATE_ORDER,
+                        ["container_id", "machine_id", "app_du", "time_stamp", "status", "cpu_request", "cpu_limit", "mem_size"])
 
 
 def approx_containers_per_app(spark: SparkSession, data_dir: str) -> DataFrame:

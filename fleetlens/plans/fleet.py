@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fleetlens.operators import cohorts as C
+from fleetlens.operators import durations as R
 from fleetlens.plans.common import load, staged_cohorts
+from fleetlens.sources.exports import publish_lists, published_catalog
 from fleetlens.sources.staging import export_single_csv, read_value_list, run_folder
 
 _ONLINE = "SELECT DISTINCT machine_id FROM container_meta WHERE machine_id IS NOT NULL"
@@ -122,3 +124,25 @@ def orphan_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphan hosts split by whether they ran batch work (candidates for batch-only)."""
     cu, cm, bi = load(spark, data_dir, "container_usage", "container_meta", "batch_instance")
     return C.orphan_triage(C.orphan_machines(cu, cm), bi)
+
+
+def publish_exports(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Publish the machine lists and duration lists at fixed places under ``destination``, with a catalog.
+
+    Each list is one headerless CSV file with one value a line, for tools that open a path.
+    A rerun replaces all of them.  The catalog is computed from the files as read back.
+    """
+    destination = destination or run_folder(spark, "published")
+    mm, bt, bi = load(spark, data_dir, "machine_meta", "batch_task", "batch_instance")
+    cohorts = staged_cohorts(spark, data_dir)
+    lists = {
+        "machines_group/colocated.csv": C.cohort_members(cohorts, C.COLOCATED),
+        "machines_group/online_only.csv": C.cohort_members(cohorts, C.ONLINE_ONLY),
+        "machines_group/batch_only.csv": C.cohort_members(cohorts, C.BATCH_ONLY),
+        "machines_group/all_machines.csv": mm.where("machine_id is not null").select("machine_id").distinct(),
+        "batch_task_staging/job_duration_csv": R.job_duration(bt).select("duration"),
+        "batch_task_staging/task_duration_csv": R.task_duration(bt).select("duration"),
+        "batch_instance_staging/ins_reduce_csv": R.instance_duration(bi).select("duration"),
+    }
+    publish_lists(lists, destination)
+    return published_catalog(spark, lists, destination)

@@ -88,34 +88,34 @@ def convert_table(spark: SparkSession, data_dir: str, table: str, dst: str | Non
     return convert_lines(raw_lines(spark, data_dir, table), table, dst)
 
 
-def convert_machine_meta(spark: SparkSession, data_dir: str) -> DataFrame:
+def convert_machine_meta(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Raw machine_meta lines to Parquet, without the two failure-domain columns."""
-    return convert_table(spark, data_dir, "machine_meta")
+    return convert_table(spark, data_dir, "machine_meta", destination)
 
 
-def convert_machine_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def convert_machine_usage(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Raw machine_usage lines to Parquet, keeping the utilization columns (mkpi as mpki)."""
-    return convert_table(spark, data_dir, "machine_usage")
+    return convert_table(spark, data_dir, "machine_usage", destination)
 
 
-def convert_container_meta(spark: SparkSession, data_dir: str) -> DataFrame:
+def convert_container_meta(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Raw container_meta lines to Parquet, all columns."""
-    return convert_table(spark, data_dir, "container_meta")
+    return convert_table(spark, data_dir, "container_meta", destination)
 
 
-def convert_container_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def convert_container_usage(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Raw container_usage lines of every shard to one Parquet table."""
-    return convert_table(spark, data_dir, "container_usage")
+    return convert_table(spark, data_dir, "container_usage", destination)
 
 
-def convert_batch_task(spark: SparkSession, data_dir: str) -> DataFrame:
+def convert_batch_task(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Raw batch_task lines to Parquet, all columns."""
-    return convert_table(spark, data_dir, "batch_task")
+    return convert_table(spark, data_dir, "batch_task", destination)
 
 
-def convert_batch_instance(spark: SparkSession, data_dir: str) -> DataFrame:
+def convert_batch_instance(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Raw batch_instance lines of every shard to one Parquet table."""
-    return convert_table(spark, data_dir, "batch_instance")
+    return convert_table(spark, data_dir, "batch_instance", destination)
 
 
 def trace_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,12 +116,16 @@ WHERE c.cohort <> 'colocated' AND m.value IS NOT NULL
 COHORT_BOX_MIXED_GRAIN_SQL = _box_sql(_MIXED_VALUES, ("mpki",)) + "SELECT * FROM w"
 
 
-def _cluster_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    (mu,) = load(spark, data_dir, "machine_usage")
-    cluster = U.cluster_bucket_avg(U.machine_bucket_avg(U.machine_samples_15m(mu)))
+def fleet_values(machine_usage: DataFrame) -> DataFrame:
+    """(metric, value): the fleet's quarter-hour CPU and memory means."""
+    cluster = U.cluster_bucket_avg(U.machine_bucket_avg(U.machine_samples_15m(machine_usage)))
     return U.metric_values(cluster, ["cpu", "mem"])
 
 
+def _cluster_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet_values(*load(spark, data_dir, "machine_usage"))
+
+
 def utilization_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal-width histograms of fleet quarter-hour CPU (5 bins) and memory (7 bins)."""
     bins = F.lit(None).cast("bigint")

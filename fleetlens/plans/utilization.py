@@ -9,7 +9,7 @@ from fleetlens.operators import current_state as S
 from fleetlens.operators.ordering import preview
 from fleetlens.operators import quality as Q
 from fleetlens.operators import utilization as U
-from fleetlens.plans.common import load, staged_cohorts
+from fleetlens.plans.common import load, merge_stored, staged_cohorts
 from fleetlens.plans.fleet import MACHINE_COHORTS_SQL
 from fleetlens.schemas import TRACE_SCHEMAS, struct_type
 from fleetlens.sources.staging import (
@@ -223,12 +223,15 @@ def usage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_parquet(Q.drop_exact_repeats(mu), run_folder(spark, "machine_usage_dedup"))
 
 
-def split_usage_by_machine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each known machine's samples to its own CSV folder; return them read back."""
+def split_usage_by_machine(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Write each known machine's samples to its own CSV folder; return them read back.
+
+    A rerun with the same ``destination`` replaces what is there.
+    """
     mu, mm = load(spark, data_dir, "machine_usage", "machine_meta")
     known = mm.where(F.col("machine_id").isNotNull()).select("machine_id").distinct()
     rows = mu.join(known, "machine_id", "left_semi")
-    path = run_folder(spark, "usage_by_machine")
+    path = destination or run_folder(spark, "usage_by_machine")
     split_by_machine(rows, path)
     return read_split_by_machine(spark, path, struct_type("machine_usage"))
 
@@ -246,13 +249,11 @@ def usage_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.usage_quality_report(mu, cu)
 
 
-def machine_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current status and capacity of each machine, merged into a stored current-state table."""
+def machine_current_status(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Current status and capacity of each machine, merged into the table stored at ``destination``."""
     (mm,) = load(spark, data_dir, "machine_meta")
-    merged = S.merge_latest(None, mm, ["machine_id"], S.MACHINE_STATUS_ORDER,
-                            ["machine_id", "time_stamp", "cpu_num", "mem_size", "status"],
-                            require=["time_stamp"])
-    return stage_parquet(merged, run_folder(spark, "machine_status"))
+    return merge_stored(destination or run_folder(spark, "machine_status"), mm, ["machine_id"], S.MACHINE_STATUS_ORDER,
+                        ["machine_id", "time_stamp", "cpu_num", "mem_size", "status"])
 
 
 def utilization_matrix(spark: SparkSession, data_dir: str, metric: str = "cpu") -> DataFrame:

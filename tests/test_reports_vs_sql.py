@@ -10,7 +10,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duckdb_rows, spark_rows
 
-MODULES = ["fleet", "utilization", "containers", "durations", "spread", "ingest"]
+MODULES = ["fleet", "utilization", "containers", "durations", "spread", "ingest", "capacity", "reliability"]
 # Reports whose output is too large to collect; they are compared inside DuckDB.
 LARGE = {"duration_cdf_grid"}
 
