@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.llm.ordering import with_running_total
+from fleetlens.llm.ordering import stage, with_running_total
 
 SHARDS = 40
 GRID_BITS = 5
@@ -86,9 +86,12 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, by: tuple[str, ...] =
         F.size(F.filter(F.array(*[F.lit(x) for x in sorted(set(steps[f"axis{i}"] or [0.0]))]), lambda x: x <= a))
         .cast("bigint") for i, a in enumerate(axes)])
     text = F.coalesce("text", F.lit(""))
-    placed = (docs.select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"),
-                          F.xxhash64(text).alias("text_hash"), cell.alias("cell"))
-              .withColumn("curve", hilbert_index(F.col("cell"), len(axes), bits)).drop("cell"))
+    rows = stage(docs.select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"),
+                             F.xxhash64(text).alias("text_hash"), cell.alias("cell")), "shard-cells")
+    # The curve is followed once for each cell that holds documents, not for each document.
+    curve = stage(rows.select("cell").distinct().withColumn("curve", hilbert_index(F.col("cell"), len(axes), bits)), "shard-curve")
+    few = bits * len(axes) <= 15  # 32,768 cells at most
+    placed = rows.join(F.broadcast(curve) if few else curve, "cell").drop("cell")
     ranked = with_running_total(placed, ["curve", "text_hash", "doc_id"], F.lit(1).cast("bigint"), "place")
     total = docs.count()
     shard = F.expr(f"(((place + 1) * {shards} - 1) div {total or 1})")
