@@ -65,9 +65,10 @@ def cut_documents(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, end_id: int
     Only documents longer than ``capacity`` are cut, into full pieces and a rest.
     """
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
+    path = tokenizer or tokens.default_tokenizer()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tokens.encode_batches(batches, path, end_id):
             lists = batch.column(1)
             ids = lists.values.to_numpy()
             offsets = lists.offsets.to_numpy().astype(np.int64)
@@ -84,7 +85,7 @@ def cut_documents(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, end_id: int
                 [batch.column(0).take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length),
                  pa.array(check, pa.int64()), pa.ListArray.from_arrays(bounds, lists.values)], names)
 
-    return tokens.encode_documents(docs, end_id, tokenizer).mapInArrow(
+    return docs.select("doc_id", "text").mapInArrow(
         cut, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids array<int>")
 
 

@@ -128,23 +128,24 @@ def encoder(path: str) -> WordEncoder:
     return _encoders[path]
 
 
+def encode_batches(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[pa.RecordBatch]:
+    """``doc_id`` and ``ids`` of batches of doc_id and text, for use inside a task."""
+    for batch in batches:
+        for i, j in hashing.text_slices(hashing.buffers(batch.column(1))[1]):
+            ids, offsets = encoder(path).encode(batch.column(1)[i:j])
+            ids = np.insert(ids, offsets[1:], end_id)
+            offsets = offsets + np.arange(len(offsets))
+            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column(0)[i:j], lists], ["doc_id", "ids"])
+
+
 def encode_documents(docs: DataFrame, end_id: int, tokenizer: str | None = None) -> DataFrame:
     """``doc_id`` and ``ids``: each whole text's token ids, closed by ``end_id``.
 
     A null or empty text has the end id alone.  Other columns are dropped.
     """
     path = tokenizer or default_tokenizer()
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, j in hashing.text_slices(hashing.buffers(batch.column(1))[1]):
-                ids, offsets = encoder(path).encode(batch.column(1)[i:j])
-                ids = np.insert(ids, offsets[1:], end_id)
-                offsets = offsets + np.arange(len(offsets))
-                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[i:j], lists], ["doc_id", "ids"])
-
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: encode_batches(batches, path, end_id), "doc_id bigint, ids array<int>")
 
 
 def crc32(ids: np.ndarray) -> int:

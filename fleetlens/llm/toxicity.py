@@ -227,16 +227,15 @@ def toxicity_scores(docs: DataFrame, model: Classifier) -> DataFrame:
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents that score 0.5 or more, with all their columns."""
     shared = docs.sparkSession.sparkContext.broadcast(train(docs, labels))
-    text = docs.columns.index("text")
 
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = hashing.buffers(batch.column(text))
-            for i, j in hashing.text_slices(offsets, hashing.BLOCK):
-                scores = shared.value.score(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
-                yield batch.slice(i, j - i).filter(pa.array(scores < 0.5))
+    @F.arrow_udf("boolean")  # only texts go to Python, and only a flag comes back
+    def clean(texts: pa.Array) -> pa.Array:
+        data, offsets = hashing.buffers(texts)
+        scores = [shared.value.score(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
+                  for i, j in hashing.text_slices(offsets)]
+        return pa.array(np.concatenate([np.empty(0), *scores]) < 0.5)
 
-    return docs.mapInArrow(clean, docs.schema)
+    return docs.where(clean(F.col("text")))
 
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
