@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.llm.ordering import stage
-from fleetlens.llm.rows import boxed, unboxed
+from fleetlens.llm.rows import numbered, unboxed
 from fleetlens.sources.staging import run_folder, stage_parquet
 
 LINE_CHARS = 40
@@ -100,16 +100,20 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = LINE_CHARS,
     the document with the largest doc_id; all their lines leave the others.  Every row
     stays.  A null text stays null and counts as one empty line; other columns stay as
     they are, except that n_lines and n_dropped are replaced if ``docs`` has them.
-    Repeated rows of one doc_id count as one document and are cut alike.
+    Every row is a document of its own, also where rows share a doc_id or have none: these
+    follow one another by text, and rows without a doc_id come last.
     """
     spark = docs.sparkSession
-    lines = stage(keyed_lines(docs, min_chars), "lines")
+    rows = numbered(docs)
+    lines = stage(keyed_lines(rows.select(F.col("row").alias("doc_id"), "doc.text"), min_chars), "lines")
     runs = LineRuns(spark, run_folder(spark, "line-runs"))
     for batch in range(BATCHES):
         runs.add(lines.where(F.pmod(F.xxhash64("doc_id"), F.lit(BATCHES)) == batch))
-    drops = (lines.join(runs.repeated(min_documents), KEY).where(F.col("doc_id") < F.col("last_doc"))
-             .groupBy("doc_id").agg(F.collect_set("number").alias("numbers")))
-    rows = boxed(docs).join(drops, F.col("doc.doc_id") == F.col("doc_id"), "left")
+    # Written at once, so that the copies of a very common line can be joined in several tasks.
+    repeated = stage(runs.repeated(min_documents), "repeated-lines")
+    hits = stage(lines.join(repeated, KEY).where(F.col("doc_id") < F.col("last_doc")).select("doc_id", "number"), "line-hits")
+    drops = hits.groupBy(F.col("doc_id").alias("row")).agg(F.collect_set("number").alias("numbers"))
+    rows = rows.join(drops, "row", "left")
     hit = F.col("numbers").isNotNull()
     cut = without_lines(F.when(hit, F.col("doc.text")), F.when(hit, F.col("numbers")))
     return unboxed(rows, docs.columns, text=F.when(hit, cut).otherwise(F.col("doc.text")),
