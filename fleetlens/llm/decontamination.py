@@ -34,7 +34,7 @@ IN_ORDER = 0.6  # share of an item's words that a passage and the text around it
 ANSWER_SHARE = 0.4  # the same for its answer, the last quarter of it
 MASS = 0.3  # passages with a smaller share of the lightest piece's weight can't be near any item
 TABLE_BITS = 22
-PIECES_AT_ONCE = 10_000
+PIECES_AT_ONCE = 1_000  # their pairs by RANK make a matrix of about 50 MB
 
 
 def plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,13 +70,17 @@ class Benchmark:
     pieces: list[np.ndarray]
     item: np.ndarray  # number of each piece's item
     terms: np.ndarray  # distinct pairs of all items, ascending
-    table: np.ndarray  # leading bits of a pair's hash to its term + 1
+    table: np.ndarray  # whether any pair has these leading bits, to pass over most others quickly
     weights: np.ndarray
 
     def term_of(self, pairs: np.ndarray) -> np.ndarray:
         """Term number of each pair, or -1."""
-        term = self.table[pairs >> np.uint64(64 - TABLE_BITS)] - 1
-        return np.where((term >= 0) & (self.terms[term] == pairs), term, -1)
+        out = np.full(len(pairs), -1)
+        maybe = np.flatnonzero(self.table[pairs >> np.uint64(64 - TABLE_BITS)])
+        at = np.minimum(np.searchsorted(self.terms, pairs[maybe]), len(self.terms) - 1)
+        hit = self.terms[at] == pairs[maybe] if len(maybe) else np.zeros(0, bool)
+        out[maybe[hit]] = at[hit]
+        return out
 
     def vectors(self, passages: list[np.ndarray], unit: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """TF-IDF vectors, of length 1 if ``unit``, as row, term and value of their entries."""
@@ -94,8 +98,8 @@ def _read_benchmark(rows: pa.Table) -> Benchmark:
     hashes, first = plain_words(*hashing.buffers(rows["text"]))
     words = [hashes[a:b] for a, b in zip(first[:-1], first[1:])]
     terms = np.setdiff1d(word_pairs(hashes, first), np.zeros(1, np.uint64))
-    table = np.zeros(1 << TABLE_BITS, np.int32)
-    table[terms >> np.uint64(64 - TABLE_BITS)] = np.arange(len(terms)) + 1  # of two terms in one place the last counts
+    table = np.zeros(1 << TABLE_BITS, bool)
+    table[terms >> np.uint64(64 - TABLE_BITS)] = True
     item, start = passage_starts(np.diff(first), PASSAGE_WORDS)
     pieces = [words[i][a:a + PASSAGE_WORDS] for i, a in zip(item, start)]
     return Benchmark(rows["item_id"].to_numpy(), words, pieces, item, terms, table, np.zeros(len(terms)))
