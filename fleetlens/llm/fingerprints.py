@@ -74,15 +74,16 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     share a doc_id follow one another by text, and rows without one count as the largest.
     """
     rows = numbered(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
-    docs = rows.select("row", "doc.doc_id", F.coalesce("doc.text", F.lit("")).alias("text"))
-    sizes = docs.select("row", F.length("text").cast("bigint").alias("n_chars"))
+    text = F.coalesce("doc.text", F.lit("")).alias("text")
+    docs = rows.select("row", text)  # both joins below need the same columns, so texts are dealt out once
+    sizes = rows.select("row", "doc.doc_id", F.length(text).cast("bigint").alias("n_chars"))
     ranked = stage(with_running_total(sizes, ["row"], F.lit(1).cast("bigint"), "place"), "places")
     total = ranked.count()
     following = ranked.select(F.col("row").alias("next_row"), F.pmod(F.col("place") + 1, F.lit(max(total, 1))).alias("place"))
-    links = ranked.join(following, "place").select(F.col("row").alias("to_row"), "next_row", "n_chars")
+    links = ranked.join(following, "place").select(F.col("row").alias("to_row"), "doc_id", "next_row", "n_chars")
     # Each document hands the start of its text to the one that it follows.
     heads = docs.join(links, F.col("row") == F.col("next_row")).select(
-        "to_row", "n_chars", F.expr("substring(text, 1, int(n_chars div 2))").alias("head"),
+        "to_row", "doc_id", "n_chars", F.expr("substring(text, 1, int(n_chars div 2))").alias("head"),
         fingerprint(F.col("text")).alias("next_print"))
     edited = docs.join(heads, F.col("row") == F.col("to_row")).select(
         "doc_id", "n_chars", "next_print", fingerprint(F.col("text")).alias("own_print"),
