@@ -259,11 +259,11 @@ def machine_current_status(spark: SparkSession, data_dir: str, destination: str
 def utilization_matrix(spark: SparkSession, data_dir: str, metric: str = "cpu") -> DataFrame:
     """Machine x quarter-hour matrix of one metric (``cpu`` or ``mem``), for heat maps.
 
-    The bucket list is read from the data first (one value per quarter-hour of
-    the trace, so it is bounded by the trace length) and passed to the pivot.
+    The means are computed once and staged.  The bucket list (one value per quarter-hour
+    of the trace, 96 a day) is read from them and passed to the pivot, which names a column for each.
     """
     (mu,) = load(spark, data_dir, "machine_usage")
-    means = U.machine_bucket_avg(U.machine_samples_15m(mu))
+    means = stage_parquet(U.machine_bucket_avg(U.machine_samples_15m(mu)), run_folder(spark, "bucket_means"))
     buckets = [r[0] for r in means.select("bucket").distinct().orderBy("bucket").collect()]
     return U.utilization_matrix(means, metric, buckets)
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fleetlens.sources.lines import parse_lines, stored_layout
+from fleetlens.streaming.arrivals import arriving
 
 RAW_LINE_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -21,10 +22,9 @@ RAW_LINE_SCHEMA = T.StructType([
 
 
 def run(spark: SparkSession, source: str, table: str, sink: str, checkpoint: str,
-        files_per_batch: int = 1) -> None:
+        files_per_batch: int | None = 1) -> None:
     """Convert every shard file now in ``source`` and stop; rerun to pick up new shards."""
-    lines = spark.readStream.schema(RAW_LINE_SCHEMA).option(
-        "maxFilesPerTrigger", files_per_batch).parquet(source)
+    lines = arriving(spark, source, RAW_LINE_SCHEMA, files_per_batch)
     rows = stored_layout(parse_lines(lines, table), table)
     query = (
         rows.writeStream.format("parquet").option("path", sink)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.streaming import state
+from fleetlens.streaming.arrivals import arriving
 
 KEYS = ["job_name", "task_name"]
 ORDER = ["start_time", "end_time", "status", "instance_num"]
@@ -75,10 +76,10 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, compact_every: int
 
 
 def run(spark: SparkSession, source: str, schema: T.StructType, root: str, checkpoint: str,
-        files_per_batch: int = 1) -> None:
+        files_per_batch: int | None = 1) -> None:
     """Upsert every task file now in ``source`` and stop; rerun to pick up new files."""
     query = (
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+        arriving(spark, source, schema, files_per_batch)
         .writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, root))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from fleetlens.functions.columns import time_bucket
 from fleetlens.streaming import state
+from fleetlens.streaming.arrivals import arriving
 from fleetlens.streaming.lateness import batch_summary, flag_late
 
 
@@ -110,11 +111,14 @@ def process_batch(batch: DataFrame, batch_id: int, spec: WindowedMeans, root: st
 
 
 def run(spark: SparkSession, source: str, schema: T.StructType, spec: WindowedMeans, root: str,
-        checkpoint: str, files_per_batch: int = 1) -> None:
-    """Process every file now in ``source`` and stop; rerun to pick up newly landed files."""
+        checkpoint: str, files_per_batch: int | None = 1) -> None:
+    """Process every file now in ``source`` and stop; rerun to pick up newly landed files.
+
+    Lateness is exact if each micro-batch holds only rows that arrived after all earlier batches.
+    """
     carry: dict = {}
     query = (
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+        arriving(spark, source, schema, files_per_batch)
         .writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, spec, root, carry))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

@@ -61,6 +61,22 @@ def test_windowed_means_across_restarts(spark):
     assert sorted(tuple(r) for r in emitted) == [("a", 0), ("b", 1)]
 
 
+def test_rows_delivered_together_in_several_files_form_one_batch(spark):
+    root = scratch()
+    spec = _spec()
+    schema = spark.createDataFrame([], ROWS).schema
+    # Row 0 is late only if it is taken to arrive after row 3, which lies in another file.
+    deliveries = [[(0, "a", 10.0, 1), (1, "a", 20.0, 3), (2, "a", 9000.0, 5), (3, "a", 9100.0, 7)],
+                  [(4, "a", 5000.0, 50), (5, "a", 9200.0, 9)]]
+    for j, rows in enumerate(deliveries):
+        spark.createDataFrame(list(reversed(rows)), ROWS).repartition(3).write.parquet(f"{root}/landing/turn-{j}")
+        windows.run(spark, f"{root}/landing/*", schema, spec, f"{root}/state", f"{root}/ckpt", files_per_batch=None)
+    assert sorted(tuple(r) for r in windows.result(spark, spec, f"{root}/state").collect()) == [
+        ("a", 0, 2.0), ("a", 10, 7.0)]
+    assert [r.seq for r in windows.late_rows(spark, f"{root}/state").collect()] == [4]
+    assert {r.batch_id for r in spark.read.parquet(f"{root}/state/marks").collect()} == {0, 1}
+
+
 def test_replayed_batch_changes_nothing(spark):
     root = scratch()
     spec = _spec()
