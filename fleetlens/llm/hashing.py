@@ -21,6 +21,7 @@ ODD = np.uint64(0x9E3779B97F4A7C15)  # 2**64 divided by the golden ratio, odd
 _codes = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 EXACT = _codes
 FOLDED = _codes[[b + 32 if 65 <= b <= 90 else b for b in range(256)]]  # A-Z hash as a-z
+SECOND = np.random.default_rng(20240301).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 

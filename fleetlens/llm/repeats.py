@@ -11,6 +11,9 @@ for a run of windows, and equal windows always meet under the same anchor.
 
 Within a batch of documents equal rows are settled before the shuffle, so a passage
 found in very many documents sends few rows to the task that compares it.
+
+Single windows count as equal only if two hashes of different codes agree, 96 bits in all:
+among the trillions of windows of a large corpus, some share a 64-bit hash by chance.
 """
 
 from __future__ import annotations
@@ -40,6 +43,14 @@ class Units:
     offsets: np.ndarray
     anchors: Anchors  # for units [low, high): anchor at each, first one of a window, number in a window
 
+    def second_hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """32 bits for each span that don't depend on its first hash."""
+        if self.table is None:
+            full = hashing.hash_spans(hashing.mix(self.values + hashing.ODD), starts, ends, None)
+        else:
+            full = hashing.hash_spans(self.values, starts, ends, hashing.SECOND)
+        return (full >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
 
 @dataclass
 class Search:
@@ -84,17 +95,20 @@ def runs_of_windows(units: Units, width: int) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def later_copies(key: np.ndarray, doc: np.ndarray, within_document: bool) -> np.ndarray:
-    """Which rows repeat an earlier row of the batch; rows are in order of document and start."""
+def later_copies(key: np.ndarray, doc: np.ndarray, within_document: bool,
+                 second: np.ndarray | None = None) -> np.ndarray:
+    """Which rows repeat an earlier row of the batch; rows are in order of document and start.
+
+    With ``second``, a row must agree in it too with the first row of its key.
+    """
     order = np.argsort(key, kind="stable")
     ordered = key[order]
     new = np.ones(len(key), bool)
     new[1:] = ordered[1:] != ordered[:-1]
-    if within_document:
-        later = ~new
-    else:
-        ordered_doc = doc[order]
-        later = ordered_doc != ordered_doc[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+    leader = order[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+    later = ~new if within_document else doc[order] != doc[leader]
+    if second is not None:
+        later &= second[order] == second[leader]
     out = np.empty(len(key), bool)
     out[order] = later
     return out
@@ -170,19 +184,20 @@ def repeated_spans(docs: DataFrame, search: Search) -> DataFrame:
                 where = units.offsets[row] + at
                 key = hashing.hash_spans(units.values, where, where + width, units.table)
                 doc = ids[row + i]
-                known = later_copies(key, doc, within)
+                second = units.second_hash(where, where + width)
+                known = later_copies(key, doc, within, second)
                 spread = hashing.mix(key + np.arange(len(key), dtype=np.uint64))
                 yield pa.RecordBatch.from_arrays(
-                    [number(np.where(known, spread, key)), number(doc), number(at), pa.array(known)],
-                    ["window", "row", "start", "repeated"])
+                    [number(np.where(known, spread, key)), pa.array(np.where(known, np.int32(0), second)), number(doc),
+                     number(at), pa.array(known)], ["window", "second", "row", "start", "repeated"])
 
     listed = F.collect_list(F.struct("start", "count"))
     open_runs = judged.where("not repeated").groupBy(F.col("row").alias("open_row")).agg(listed.alias("runs"))
     # An outer join, as in with_spans: both then read the same shuffled copy of the texts.
     compared = (docs.join(open_runs, F.col("row") == F.col("open_row"), "left")
                 .select("row", "text", "runs", *carried(docs))
-                .mapInArrow(windows, "window bigint, row bigint, start bigint, repeated boolean"))
-    same = Window.partitionBy("window").orderBy("row", "start")
+                .mapInArrow(windows, "window bigint, second int, row bigint, start bigint, repeated boolean"))
+    same = Window.partitionBy("window", "second").orderBy("row", "start")
     again = F.row_number().over(same) > 1 if within else F.col("row") > F.first("row").over(same)
     single = (compared.withColumn("repeated", F.col("repeated") | again).where("repeated")
               .select("row", "start", F.lit(1).cast("bigint").alias("count")))

@@ -14,7 +14,7 @@ import pytest
 
 import corpus_pipeline
 from fleetlens.llm import (components, decontamination, fingerprints, line_dedup, near_duplicates, packing,
-                           passage_dedup, sharding, suffix_dedup, token_files, tokens, toxicity)
+                           passage_dedup, repeats, sharding, suffix_dedup, token_files, tokens, toxicity)
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, start string, doc string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -124,6 +124,14 @@ def repeated_units(units, width, seen, document, within):
     return gone
 
 
+def test_rows_with_one_hash_by_chance_are_no_copies():
+    key, doc = np.array([7, 5, 7, 7, 5], np.uint64), np.array([1, 1, 1, 2, 3])
+    second = np.array([4, 9, 4, 8, 9], np.int32)  # row 3 only shares the first hash of rows 0 and 2
+    assert repeats.later_copies(key, doc, True, second).tolist() == [False, False, True, False, True]
+    assert repeats.later_copies(key, doc, False, second).tolist() == [False, False, False, False, True]
+    assert repeats.later_copies(key, doc, False).tolist() == [False, False, False, True, True]
+
+
 def test_repeated_bytes_are_cut(docs, texts, nothing):
     result, seen = by_id(suffix_dedup.drop_repeated_bytes(docs), "kept", "n_removed", "n_spans"), {}
     for i, t in texts.items():
