@@ -12,7 +12,7 @@ for a run of windows, and equal windows always meet under the same anchor.
 Within a batch of documents equal rows are settled before the shuffle, so a passage
 found in very many documents sends few rows to the task that compares it.
 
-Single windows count as equal only if two hashes of different codes agree, 96 bits in all:
+Single windows count as equal only if two hashes of different codes agree, 88 bits in all:
 among the trillions of windows of a large corpus, some share a 64-bit hash by chance.
 """
 
@@ -31,6 +31,7 @@ from fleetlens.llm import hashing
 from fleetlens.llm.ordering import stage
 
 Anchors = Callable[[np.ndarray, int, int], tuple[np.ndarray, int, int]]
+SECOND_BITS = 24
 SPANS = "array<struct<start: bigint, count: bigint>>"
 
 
@@ -44,12 +45,12 @@ class Units:
     anchors: Anchors  # for units [low, high): anchor at each, first one of a window, number in a window
 
     def second_hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """32 bits for each span that don't depend on its first hash."""
+        """SECOND_BITS bits for each span that don't depend on its first hash."""
         if self.table is None:
             full = hashing.hash_spans(hashing.mix(self.values + hashing.ODD), starts, ends, None)
         else:
             full = hashing.hash_spans(self.values, starts, ends, hashing.SECOND)
-        return (full >> np.uint64(32)).astype(np.uint32).view(np.int32)
+        return (full >> np.uint64(64 - SECOND_BITS)).astype(np.int64)
 
 
 @dataclass
@@ -187,16 +188,20 @@ def repeated_spans(docs: DataFrame, search: Search) -> DataFrame:
                 second = units.second_hash(where, where + width)
                 known = later_copies(key, doc, within, second)
                 spread = hashing.mix(key + np.arange(len(key), dtype=np.uint64))
+                # Parts that differ from row to row lie side by side, so that the rest compresses well.
+                place = at << SECOND_BITS | np.where(known, 0, second)
                 yield pa.RecordBatch.from_arrays(
-                    [number(np.where(known, spread, key)), pa.array(np.where(known, np.int32(0), second)), number(doc),
-                     number(at), pa.array(known)], ["window", "second", "row", "start", "repeated"])
+                    [number(doc), pa.array(known), number(np.where(known, spread, key)), number(place)],
+                    ["row", "repeated", "window", "place"])
 
     listed = F.collect_list(F.struct("start", "count"))
     open_runs = judged.where("not repeated").groupBy(F.col("row").alias("open_row")).agg(listed.alias("runs"))
     # An outer join, as in with_spans: both then read the same shuffled copy of the texts.
     compared = (docs.join(open_runs, F.col("row") == F.col("open_row"), "left")
                 .select("row", "text", "runs", *carried(docs))
-                .mapInArrow(windows, "window bigint, second int, row bigint, start bigint, repeated boolean"))
+                .mapInArrow(windows, "row bigint, repeated boolean, window bigint, place bigint").repartition("window")
+                .select("row", "repeated", "window", F.shiftright("place", SECOND_BITS).alias("start"),
+                        F.col("place").bitwiseAND((1 << SECOND_BITS) - 1).alias("second")))
     same = Window.partitionBy("window", "second").orderBy("row", "start")
     again = F.row_number().over(same) > 1 if within else F.col("row") > F.first("row").over(same)
     single = (compared.withColumn("repeated", F.col("repeated") | again).where("repeated")
