@@ -10,7 +10,8 @@ for a run of windows, and equal windows always meet under the same anchor.
    the windows of the first run of each content are compared one by one.
 
 Within a batch of documents equal rows are settled before the shuffle, so a passage
-found in very many documents sends few rows to the task that compares it.
+found in very many documents sends few rows to the task that compares it.  Settled
+neighbours travel as one row.
 
 Single windows count as equal only if two hashes of different codes agree, 88 bits in all:
 among the trillions of windows of a large corpus, some share a 64-bit hash by chance.
@@ -115,6 +116,15 @@ def later_copies(key: np.ndarray, doc: np.ndarray, within_document: bool,
     return out
 
 
+def joined_neighbours(known: np.ndarray, doc: np.ndarray, start: np.ndarray,
+                      count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows to keep once ``known`` spans that follow each other in a document are one, and the counts of these rows."""
+    goes_on = np.zeros(len(known), bool)
+    goes_on[1:] = known[1:] & known[:-1] & (doc[1:] == doc[:-1]) & (start[1:] == start[:-1] + count[:-1])
+    head = np.flatnonzero(~goes_on)
+    return head, np.add.reduceat(count, head) if len(head) else count
+
+
 def _slices(batch: pa.RecordBatch, search: Search) -> Iterator[tuple[int, int, Units]]:
     data, offsets = hashing.buffers(batch.column(1))
     for i, j in hashing.text_slices(offsets):
@@ -152,13 +162,17 @@ def repeated_spans(docs: DataFrame, search: Search) -> DataFrame:
             text, start, count, anchor, content = (np.concatenate(x) for x in zip(*parts))
             doc = ids[text]
             known = later_copies(anchor + content * hashing.ODD, doc, within)
+            head, count = joined_neighbours(known, doc, start, count)
+            known, anchor, content, doc, start = (x[head] for x in (known, anchor, content, doc, start))
             spread = hashing.mix(content + np.arange(len(doc), dtype=np.uint64))  # settled rows need no common task
+            # Parts that differ from row to row lie side by side, so that the rest compresses well.
             yield pa.RecordBatch.from_arrays(
-                [number(np.where(known, spread, anchor)), number(content), number(doc), number(start), number(count),
-                 pa.array(known)], ["anchor", "content", "row", "start", "count", "repeated"])
+                [number(doc), pa.array(known), number(np.where(known, spread, anchor)),
+                 number(np.where(known, np.uint64(0), content)), number(start), number(count)],
+                ["row", "repeated", "anchor", "content", "start", "count"])
 
     rows = docs.select("row", "text").mapInArrow(
-        runs, "anchor bigint, content bigint, row bigint, start bigint, count bigint, repeated boolean")
+        runs, "row bigint, repeated boolean, anchor bigint, content bigint, start bigint, count bigint")
     under_anchor = (Window.partitionBy("anchor").orderBy("content", "row", "start")
                     .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     alike = Window.partitionBy("anchor", "content").orderBy("row", "start")
@@ -187,25 +201,27 @@ def repeated_spans(docs: DataFrame, search: Search) -> DataFrame:
                 doc = ids[row + i]
                 second = units.second_hash(where, where + width)
                 known = later_copies(key, doc, within, second)
+                head, count = joined_neighbours(known, doc, at, np.ones(len(at), np.int64))
+                known, key, doc, at, second = (x[head] for x in (known, key, doc, at, second))
                 spread = hashing.mix(key + np.arange(len(key), dtype=np.uint64))
-                # Parts that differ from row to row lie side by side, so that the rest compresses well.
                 place = at << SECOND_BITS | np.where(known, 0, second)
                 yield pa.RecordBatch.from_arrays(
-                    [number(doc), pa.array(known), number(np.where(known, spread, key)), number(place)],
-                    ["row", "repeated", "window", "place"])
+                    [number(doc), pa.array(known), number(count), number(np.where(known, spread, key)), number(place)],
+                    ["row", "repeated", "count", "window", "place"])
 
     listed = F.collect_list(F.struct("start", "count"))
     open_runs = judged.where("not repeated").groupBy(F.col("row").alias("open_row")).agg(listed.alias("runs"))
     # An outer join, as in with_spans: both then read the same shuffled copy of the texts.
     compared = (docs.join(open_runs, F.col("row") == F.col("open_row"), "left")
                 .select("row", "text", "runs", *carried(docs))
-                .mapInArrow(windows, "row bigint, repeated boolean, window bigint, place bigint").repartition("window")
-                .select("row", "repeated", "window", F.shiftright("place", SECOND_BITS).alias("start"),
+                .mapInArrow(windows, "row bigint, repeated boolean, count bigint, window bigint, place bigint")
+                .repartition("window")
+                .select("row", "repeated", "count", "window", F.shiftright("place", SECOND_BITS).alias("start"),
                         F.col("place").bitwiseAND((1 << SECOND_BITS) - 1).alias("second")))
     same = Window.partitionBy("window", "second").orderBy("row", "start")
     again = F.row_number().over(same) > 1 if within else F.col("row") > F.first("row").over(same)
     single = (compared.withColumn("repeated", F.col("repeated") | again).where("repeated")
-              .select("row", "start", F.lit(1).cast("bigint").alias("count")))
+              .select("row", "start", "count"))
     return (judged.where("repeated").select("row", "start", "count").unionByName(single)
             .groupBy("row").agg(listed.alias("spans")))
 

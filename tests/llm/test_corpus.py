@@ -132,6 +132,16 @@ def test_rows_with_one_hash_by_chance_are_no_copies():
     assert repeats.later_copies(key, doc, False).tolist() == [False, False, False, True, True]
 
 
+def test_settled_neighbours_become_one_span():
+    known = np.array([True, True, False, True, True, True, True])
+    doc = np.array([1, 1, 1, 1, 1, 2, 2])
+    start = np.array([0, 3, 4, 5, 7, 8, 9])
+    count = np.array([3, 1, 1, 1, 1, 1, 2])  # a gap before 7, and another document from 8 on
+    head, joined = repeats.joined_neighbours(known, doc, start, count)
+    assert head.tolist() == [0, 2, 3, 4, 5] and joined.tolist() == [4, 1, 1, 1, 3]
+    assert [len(x) for x in repeats.joined_neighbours(*(x[:0] for x in (known, doc, start, count)))] == [0, 0]
+
+
 def test_repeated_bytes_are_cut(docs, texts, nothing):
     result, seen = by_id(suffix_dedup.drop_repeated_bytes(docs), "kept", "n_removed", "n_spans"), {}
     for i, t in texts.items():
