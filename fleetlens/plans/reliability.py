@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import dependencies
+from fleetlens.operators import dependencies, durations
 from fleetlens.operators import reliability as R
-from fleetlens.operators.durations import job_wall_clock_span
 from fleetlens.plans.common import load
 from fleetlens.plans.durations import JOB_WALL_CLOCK_SPAN_SQL, TASK_DURATION_SQL
 
@@ -96,7 +95,7 @@ def task_stragglers(spark: SparkSession, data_dir: str) -> DataFrame:
 def recurring_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workflows that ran under several job names, and how much the span of their runs varies."""
     (bt,) = load(spark, data_dir, "batch_task")
-    return R.recurring_jobs(bt, job_wall_clock_span(bt))
+    return R.recurring_jobs(bt, durations.job_wall_clock_span(bt))
 
 
 def job_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
