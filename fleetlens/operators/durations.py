@@ -16,6 +16,8 @@ from fleetlens.functions.columns import elapsed_seconds
 
 FINISHED = "Terminated"
 LEVELS = ("job", "task", "instance")
+INSTANCE = ["job_name", "task_name", "instance_name"]
+TASK_ROWS = 1_000_000
 
 
 def finished(df: DataFrame) -> DataFrame:
@@ -111,6 +113,15 @@ def task_instance_count_check(batch_task: DataFrame, batch_instance: DataFrame)
     return both.where(F.col("expected") != F.col("reported"))
 
 
+def gathered(df: DataFrame, keys: list[str], task_rows: int = TASK_ROWS) -> DataFrame:
+    """``df`` with rows of equal ``keys`` in one partition, and about ``task_rows`` rows in each.
+
+    Where hardly two rows are equal, grouping them holds nearly every row of a task in memory.
+    The number of tasks therefore follows the number of rows, not the size of the files.
+    """
+    return df.repartition(df.count() // task_rows + 1, *keys)
+
+
 def instance_retry_summary(batch_instance: DataFrame) -> DataFrame:
     """Per job: instances, attempts, instances with more than one attempt, and failed attempts.
 
@@ -118,10 +129,10 @@ def instance_retry_summary(batch_instance: DataFrame) -> DataFrame:
     count once, and instances of different tasks that share a name stay apart.
     It failed if any of its rows says so.
     """
-    instance = ["job_name", "task_name", "instance_name"]
-    attempts = batch_instance.where(F.col("instance_name").isNotNull()).groupBy(*instance, "seq_no").agg(
+    named = batch_instance.where(F.col("instance_name").isNotNull()).select(*INSTANCE, "seq_no", "status")
+    attempts = gathered(named, INSTANCE).groupBy(*INSTANCE, "seq_no").agg(
         F.max(F.coalesce(F.col("status") == F.lit("Failed"), F.lit(False)).cast("int")).alias("failed"))
-    per_instance = attempts.groupBy(*instance).agg(F.count("*").alias("attempts"), F.sum("failed").alias("failed"))
+    per_instance = attempts.groupBy(*INSTANCE).agg(F.count("*").alias("attempts"), F.sum("failed").alias("failed"))
     return per_instance.groupBy("job_name").agg(
         F.count("*").alias("instances"),
         F.sum("attempts").cast("bigint").alias("attempts"),

@@ -35,6 +35,11 @@ def rows(df, *cols):
     return sorted((tuple(r) for r in picked.collect()), key=_order)
 
 
+def groups_before_shuffling(df):
+    """Whether the tasks that read the input also group it, which takes memory for each distinct row."""
+    return "Aggregate" in df._jdf.queryExecution().executedPlan().toString().rpartition("Exchange")[2]
+
+
 def test_entity_ids(spark):
     df = spark.createDataFrame([("m_7",), ("m_12345",), ("m_x",), ("m_99999999999999999999",), (None,)],
                                "id string")
@@ -293,6 +298,14 @@ def test_instance_retry_summary(spark):
         ("i2", "u", "j", "1", "Terminated", 7, 8, "m_1", 1, 1, None, None, None, None),
         ("i3", "t", "k", "1", "Failed", 0, 5, "m_1", 1, 1, None, None, None, None)], BI)
     assert rows(R.instance_retry_summary(bi)) == [("j", 3, 4, 1, 1), ("k", 1, 1, 0, 1)]
+    assert not groups_before_shuffling(R.instance_retry_summary(bi))
+
+
+def test_rows_are_gathered_by_key_in_tasks_of_even_size(spark):
+    rows_of = spark.range(1000).select((F.col("id") % 500).alias("key"))
+    dealt = R.gathered(rows_of, ["key"], task_rows=100).select("key", F.spark_partition_id().alias("task"))
+    assert dealt.groupBy("key").agg(F.count_distinct("task").alias("tasks")).where("tasks > 1").isEmpty()
+    assert max(r["count"] for r in dealt.groupBy("task").count().collect()) < 200
 
 
 def test_task_dependency_depth(spark):
