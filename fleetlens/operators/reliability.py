@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import elapsed_seconds
 from fleetlens.operators.distributions import frequencies, medians
-from fleetlens.operators.durations import finished
+from fleetlens.operators.durations import INSTANCE, finished, gathered
 from fleetlens.operators.timeline import carry_forward
 
 SLOW = 1.5  # times the median from which a run is a straggler
@@ -22,15 +22,20 @@ def failed() -> Column:
     return F.col("status").eqNullSafe("Failed")
 
 
+def distinct_attempts(batch_instance: DataFrame) -> DataFrame:
+    """The attempts of an instance table, each once."""
+    return gathered(batch_instance, [*INSTANCE, "seq_no", "start_time"]).distinct()
+
+
 def failures_by_machine_state(batch_instance: DataFrame, machine_meta: DataFrame) -> DataFrame:
     """Attempts and failures by the status that the machine had when the attempt started.
 
     That is its latest status record at or before the start, the greatest status if several
     share a time; null if it has none.  Attempts without a machine or start are left out.
     """
-    attempts = (batch_instance.where(F.col("machine_id").isNotNull() & F.col("start_time").isNotNull()).distinct()
-                .groupBy("machine_id", F.col("start_time").alias("at"))
-                .agg(F.count("*").alias("attempts"), F.count_if(failed()).alias("failed")))
+    placed = batch_instance.where(F.col("machine_id").isNotNull() & F.col("start_time").isNotNull())
+    attempts = distinct_attempts(placed).groupBy("machine_id", F.col("start_time").alias("at")).agg(
+        F.count("*").alias("attempts"), F.count_if(failed()).alias("failed"))
     records = (machine_meta.where(F.col("machine_id").isNotNull() & F.col("time_stamp").isNotNull())
                .groupBy("machine_id", F.col("time_stamp").alias("at")).agg(F.struct(F.max("status").alias("status")).alias("record")))
     # A record comes before the attempts of the same second, which it already covers.
@@ -50,7 +55,7 @@ def instance_retry_cost(batch_instance: DataFrame) -> DataFrame:
     ran = elapsed_seconds("start_time", "end_time")
     seconds = F.when(ran > 0, ran).otherwise(0)
     again = failed() & (F.col("seq_no") < F.col("total_seq_no"))
-    return batch_instance.distinct().groupBy("job_name").agg(
+    return distinct_attempts(batch_instance).groupBy("job_name").agg(
         F.count_if(failed()).alias("failed_attempts"),
         F.sum(F.when(failed(), seconds).otherwise(0)).alias("lost_seconds"),
         F.sum(F.when(again, seconds).otherwise(0)).alias("retried_seconds"),
@@ -67,7 +72,7 @@ def task_stragglers(batch_instance: DataFrame, slow: float = SLOW) -> DataFrame:
     """
     task = ["job_name", "task_name"]
     seconds = elapsed_seconds("start_time", "end_time")
-    runs = finished(batch_instance).where(seconds >= 0).distinct()
+    runs = distinct_attempts(finished(batch_instance).where(seconds >= 0))
     counted = runs.groupBy(*task, seconds.alias("value")).agg(F.count("*").alias("n"), F.max("end_time").alias("last_end"))
     # A null name is a task name like any other here, so names travel inside a non-null struct.
     named = counted.select(F.struct(*task).alias("task"), "value", "n", "last_end")

@@ -8,7 +8,7 @@ from fleetlens.operators import dependencies as G
 from fleetlens.operators import reliability as R
 from fleetlens.operators.durations import job_wall_clock_span
 from tests.test_capacity import MM
-from tests.test_golden import BI, BT, rows
+from tests.test_golden import BI, BT, groups_before_shuffling, rows
 
 
 def _attempts(spark, attempts):
@@ -47,6 +47,7 @@ def test_retry_cost(spark):
         (1, "j_1", "t", "Failed", 0, 10, "m", 1, 2), (1, "j_1", "t", "Failed", 0, 10, "m", 1, 2), (1, "j_1", "t", "Terminated", 10, 30, "m", 2, 2),
         (2, "j_1", "t", "Failed", 5, 9, "m", 1, 1), (3, "j_1", "t", "Failed", 5, 0, "m", 1, None), (4, "j_2", "t", "failed", None, 9, "m", 1, 1)])
     assert rows(R.instance_retry_cost(bi)) == [("j_1", 3, 14, 10, 34), ("j_2", 0, 0, 0, 0)]
+    assert not groups_before_shuffling(R.instance_retry_cost(bi))
 
 
 def test_stragglers_and_their_delay(spark):
