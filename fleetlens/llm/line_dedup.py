@@ -25,6 +25,7 @@ LINE_DOCUMENTS = 5
 BATCHES = 4
 BLANKS = " \t\n\x0b\x0c\r"
 KEY = ["high", "low"]  # 128 bits that stand for a line
+MARKS = 1 << 24  # bits that tell which rows lose lines; every task holds them
 
 
 def line_key(line: Column) -> Column:
@@ -80,6 +81,21 @@ class LineRuns:
         return self._merge(sum(self.levels, [])).where(F.col("documents") >= min_documents)
 
 
+def split_by_marks(rows: DataFrame, marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: those whose number ``row`` may be in ``marked``, and those where it is not.
+
+    Each number in ``marked`` sets one of ``MARKS`` bits, so every task can hold them however many
+    numbers there are, and no row moves.  Rows that share a bit with a marked one are in the first part.
+    """
+    place = F.pmod(F.xxhash64("row"), F.lit(MARKS))
+    word, bit = F.shiftright(place, 6), F.pmod(place, F.lit(64)).cast("int")
+    mark = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    words = marked.groupBy(word.alias("word")).agg(F.bit_or(mark).alias("marks"))
+    placed = rows.withColumn("word", word).join(F.broadcast(words), "word", "left")
+    found = F.coalesce(F.getbit("marks", bit) == 1, F.lit(False))
+    return placed.where(found).select(*rows.columns), placed.where(~found).select(*rows.columns)
+
+
 @F.pandas_udf(T.StringType())
 def without_lines(text: pd.Series, numbers: pd.Series) -> pd.Series:
     def cut(t: str | None, drop) -> str | None:
@@ -112,8 +128,11 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = LINE_CHARS,
     # Written at once, so that the copies of a very common line can be joined in several tasks.
     repeated = stage(runs.repeated(min_documents), "repeated-lines")
     hits = stage(lines.join(repeated, KEY).where(F.col("doc_id") < F.col("last_doc")).select("doc_id", "number"), "line-hits")
-    drops = hits.groupBy(F.col("doc_id").alias("row")).agg(F.collect_set("number").alias("numbers"))
-    rows = rows.join(drops, "row", "left")
+    hits = hits.withColumnRenamed("doc_id", "row")
+    # Only texts that lose lines travel to meet the numbers of these lines.
+    losing, whole = split_by_marks(rows, hits)
+    drops = hits.groupBy("row").agg(F.collect_set("number").alias("numbers"))
+    rows = losing.join(drops, "row", "left").unionByName(whole, allowMissingColumns=True)
     hit = F.col("numbers").isNotNull()
     cut = without_lines(F.when(hit, F.col("doc.text")), F.when(hit, F.col("numbers")))
     return unboxed(rows, docs.columns, text=F.when(hit, cut).otherwise(F.col("doc.text")),

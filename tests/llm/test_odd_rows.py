@@ -59,6 +59,21 @@ def test_rows_that_share_an_id_lose_their_own_lines_only(spark):
         ["first", "second text begins with a long line that is its own", f"{licence}\nlast", "2", "3", "4", "5"])
 
 
+def test_texts_that_lose_no_line_stay_where_they_are(spark):
+    shared = "This made-up line stands in every tenth text of the table."
+    docs = spark.range(0, 600, 1, 6).select(F.col("id").alias("doc_id"), F.concat(
+        F.when(F.col("id") % 10 == 0, F.lit(f"{shared}\n")).otherwise(""), F.lit("text "), "id").alias("text"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table with many lines to drop
+    try:
+        got = line_dedup.drop_repeated_lines(docs).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert {r.doc_id: r.text for r in got} == {i: f"{shared}\ntext 590" if i == 590 else f"text {i}" for i in range(600)}
+    places = {(r.doc_id // 100, r.task) for r in got if r.doc_id % 10}
+    assert len(places) == len({task for _, task in places}) == 6
+
+
 def test_every_word_pair_of_a_large_benchmark_is_known():
     rng = np.random.default_rng(2)
     texts = [" ".join(f"w{w}" for w in rng.integers(1_000_000, size=40)) for _ in range(10_000)]
