task_stragglers: compare the attempts once, not for the median and again for the delay

Symptom: task_stragglers shuffled 568 MB over a table of 60 MB, and took 851 task seconds per GB.
Evidence: the attempts were shuffled whole (148 MB) and counted by run time (52 MB) twice, once to find each task's median and once to find what lies above it.
Fix: the counted run times, a few columns and one row for each task and run time, are stored and read for both.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 994 -> 703 s, shuffle 6.60 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.77 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 4289 -> 2993 s, shuffle 42.54 -> 26.60 GB, spill 0.00 -> 0.00 GB, read 9.03 -> 11.52 GB, longest task 46 -> 22 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 951 -> 785 s, shuffle 6.56 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.70 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -14,6 +14,7 @@ from fleetlens.functions.columns import elapsed_seconds
 from fleetlens.operators.distributions import frequencies, medians
 from fleetlens.operators.durations import INSTANCE, finished, gathered
 from fleetlens.operators.timeline import carry_forward
+from fleetlens.sources.staging import run_folder, stage_parquet
 
 SLOW = 1.5  # times the median from which a run is a straggler
 
@@ -68,14 +69,16 @@ def task_stragglers(batch_instance: DataFrame, slow: float = SLOW) -> DataFrame:
     A finished run is a straggler if it took over ``slow`` times its task's median.  The
     delay is how much later the task's last run ended than its last run that is none.
     Runs are counted by their seconds first, so a task with very many runs is only a table
-    of distinct run times when its median is sought.
+    of distinct run times when its median is sought.  That table is stored, as the median and
+    the stragglers are both sought in it and comparing whole attempts is the dearest step.
     """
     task = ["job_name", "task_name"]
     seconds = elapsed_seconds("start_time", "end_time")
     runs = distinct_attempts(finished(batch_instance).where(seconds >= 0))
     counted = runs.groupBy(*task, seconds.alias("value")).agg(F.count("*").alias("n"), F.max("end_time").alias("last_end"))
     # A null name is a task name like any other here, so names travel inside a non-null struct.
-    named = counted.select(F.struct(*task).alias("task"), "value", "n", "last_end")
+    named = stage_parquet(counted.select(F.struct(*task).alias("task"), "value", "n", "last_end"),
+                          run_folder(batch_instance.sparkSession, "run-times"))
     middle = medians(named, ["task"])
     late = F.col("value") > slow * F.col("median")
     return (named.join(middle, "task").groupBy("task").agg(

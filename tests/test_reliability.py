@@ -58,6 +58,17 @@ def test_stragglers_and_their_delay(spark):
     assert rows(R.task_stragglers(bi)) == [("j", "t", 5, 12.0, 40, 1, 23), ("j", "u", 2, 5.5, 7, 0, 0)]
 
 
+def test_attempts_are_compared_once_for_stragglers(spark, tmp_path):
+    """Repeated rows, null names and rows without times, read from a table that the result no longer needs."""
+    runs = [("j", "t", 0, 4), ("j", "t", 0, 4), ("j", "t", 0, 9), (None, "t", 0, 2), ("j", None, 1, 1), ("j", "t", None, 9), ("j", "t", 5, None)]
+    bi = _attempts(spark, [(1, j, t, "Terminated", a, b, "m", 1, 1) for j, t, a, b in runs])
+    source = str(tmp_path / "batch_instance")
+    bi.write.parquet(source)
+    found = R.task_stragglers(spark.read.parquet(source))
+    assert rows(found) == [(None, "t", 1, 2.0, 2, 0, 0), ("j", None, 1, 0.0, 0, 0, 0), ("j", "t", 2, 6.5, 9, 0, 0)]
+    assert not any(source in f for f in found.inputFiles())
+
+
 def _tasks(spark, tasks):
     return spark.createDataFrame([(n, 1, j, "1", s, a, b, None, None) for j, n, s, a, b in tasks], BT)
 
