@@ -7,9 +7,10 @@ predecessor committed, never its own.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -44,9 +45,8 @@ def read_all(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def last_batch(spark: SparkSession, root: str) -> int | None:
-    """Greatest batch id with a partition under ``root`` (a listing, no data scan)."""
+    """Greatest batch id with a partition under ``root``, by the names of its files; their rows are not read."""
     df = read_all(spark, root)
     if df is None:
         return None
-    row = df.select(F.max("batch_id")).collect()[0][0]
-    return None if row is None else int(row)
+    return max(int(re.match(r".*/batch_id=(\d+)/", f)[1]) for f in df.inputFiles())

@@ -6,8 +6,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from fleetlens.streaming import ingest, upsert, windows
-from fleetlens.streaming.lateness import flag_late
+from fleetlens.streaming import ingest, state, upsert, windows
+from fleetlens.streaming.lateness import flag_late, max_before
 
 ROWS = "seq bigint, key string, time_stamp double, v bigint"
 
@@ -86,6 +86,26 @@ def test_replayed_batch_changes_nothing(spark):
     assert [tuple(r) for r in windows.result(spark, spec, root).collect()] == [("a", 0, 5.0)]
 
 
+def test_last_batch_is_found_without_reading_rows(spark):
+    root = f"{scratch()}/batch_id=77/windows"
+    assert state.last_batch(spark, root) is None
+    for i in (0, 9, 10):
+        spark.range(3).selectExpr("id", "id = 1 as final").write.partitionBy("final").parquet(state.batch_path(root, i))
+    # A stopped write leaves a folder without finished files.
+    spark.range(0).selectExpr("id", "id = 1 as final").write.partitionBy("final").parquet(state.batch_path(root, 11))
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("last-batch", "")
+    try:
+        spark.read.parquet(root).count()  # a scan is seen
+        seen = len(tracker.getJobIdsForGroup("last-batch"))
+        spark.read.parquet(root)
+        opened = len(tracker.getJobIdsForGroup("last-batch")) - seen
+        assert state.last_batch(spark, root) == 10
+        assert len(tracker.getJobIdsForGroup("last-batch")) - seen == 2 * opened
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_task_upsert_ignores_arrival_order(spark):
     schema = ("task_name string, instance_num bigint, job_name string, task_type string, status string, "
               "start_time bigint, end_time bigint, plan_cpu double, plan_mem double, seq bigint")
