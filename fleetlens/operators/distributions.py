task_stragglers: shuffle only groups, values and counts for medians

Symptom: task_stragglers still shuffled 368 MB over a table of 60 MB.
Evidence: columns that no median needs, here the last end of each run time, were sorted into ranges and stored with the values.
Fix: medians passes on the columns of the groups, the value and its count. recurring_jobs shares this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 994 -> 703 s, shuffle 6.60 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.77 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 4289 -> 2993 s, shuffle 42.54 -> 26.60 GB, spill 0.00 -> 0.00 GB, read 9.03 -> 11.52 GB, longest task 46 -> 22 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 951 -> 785 s, shuffle 6.56 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.70 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -136,7 +136,7 @@ def tail_threshold(cum: DataFrame, p: float, by: list[str] | None = None) -> Dat
 
 def medians(freq: DataFrame, by: list[str]) -> DataFrame:
     """(by..., median): the middle value of each group of a frequency table, or the mean of the middle two."""
-    cum = with_cumulative(freq, by)
+    cum = with_cumulative(freq.select(*by, "value", "n"), by)
     holds = lambda rank: (F.col("cum_n") >= rank) & (F.col("cum_n") - F.col("n") < rank)
     middle = cum.where(holds(F.expr("(total + 1) div 2")) | holds(F.expr("total div 2 + 1")))
     return middle.groupBy(*by).agg(((F.min("value") + F.max("value")) / 2).alias("median"))

@@ -6,6 +6,7 @@ import random
 
 from fleetlens.operators import dependencies as G
 from fleetlens.operators import reliability as R
+from fleetlens.operators.distributions import medians
 from fleetlens.operators.durations import job_wall_clock_span
 from tests.test_capacity import MM
 from tests.test_golden import BI, BT, groups_before_shuffling, rows
@@ -69,6 +70,13 @@ def test_attempts_are_compared_once_for_stragglers(spark, tmp_path):
     assert not any(source in f for f in found.inputFiles())
 
 
+def test_medians_leave_other_columns_where_they_are(spark):
+    freq = spark.createDataFrame([("a", 1, 2, "x"), ("a", 5, 1, None), ("a", 9, 1, "y"), (None, 4, 1, "x")], "g string, value bigint, n bigint, note string")
+    found = medians(freq, ["g"])
+    assert rows(found) == [("a", 3.0)]  # a group without a name has no median
+    assert "note" not in spark.read.parquet(*found.inputFiles()).columns
+
+
 def _tasks(spark, tasks):
     return spark.createDataFrame([(n, 1, j, "1", s, a, b, None, None) for j, n, s, a, b in tasks], BT)
 
